@@ -5,6 +5,10 @@ before its last tab, a non-empty word before the first ':', a non-empty file
 between that ':' and the last tab, and after the last tab only decimal
 integers from 1 to 9223372036854775807 without leading zeros, separated by
 single commas, with nothing else (no spaces, CR or trailing comma).
+
+Values are cut by the positions of the first ':' and the last tab, and the
+list is checked item by item, so a list of any length parses in linear time
+without a backtracking regular expression over the whole line.
 """
 
 from __future__ import annotations
@@ -12,28 +16,35 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# (?s) lets '.' cross CR/LF inside file names; \z anchors at the true end.
-POSTINGS_VALUE_PATTERN = r"(?s)^([^:]+):(.+)\t([1-9][0-9]*(?:,[1-9][0-9]*)*)\z"
 LONG_MAX_TEXT = "9223372036854775807"
-
-# One chunk-count line 'path,chunk<TAB>n_lines'; the path may itself hold commas.
-CHUNK_COUNT_PATTERN = r"(?s)^(.*),(-?[0-9]+)\t([0-9]+)\z"
+# One list item: a positive decimal integer without leading zeros. \z, not $,
+# so that a trailing CR does not pass.
+LIST_ITEM_PATTERN = r"^[1-9][0-9]*\z"
+CHUNK_PATTERN = r"^-?[0-9]+\z"
+COUNT_PATTERN = r"^[0-9]+\z"
 
 
 def _fits_in_long(item: Column) -> Column:
     n = F.length(item)
-    return (n < 19) | ((n == 19) & (item <= F.lit(LONG_MAX_TEXT)))
+    return item.rlike(LIST_ITEM_PATTERN) & ((n < 19) | ((n == 19) & (item <= F.lit(LONG_MAX_TEXT))))
+
+
+def _last_position(value: Column, char: str) -> Column:
+    """1-based position of the last ``char`` in ``value``; 0 when absent."""
+    from_end = F.instr(F.reverse(value), char)
+    return F.when(from_end > 0, F.length(value) - from_end + 1).otherwise(F.lit(0))
 
 
 def postings_value_parts(value: Column) -> dict[str, Column]:
     """Columns ``word``, ``file``, ``lines_text``, ``lines`` and ``well_formed`` of a value."""
-    word = F.regexp_extract(value, POSTINGS_VALUE_PATTERN, 1)
-    file = F.regexp_extract(value, POSTINGS_VALUE_PATTERN, 2)
-    lines_text = F.regexp_extract(value, POSTINGS_VALUE_PATTERN, 3)
+    colon = F.instr(value, ":")
+    tab = _last_position(value, "\t")
+    word = value.substr(F.lit(1), colon - 1)
+    file = value.substr(colon + 1, tab - colon - 1)
+    lines_text = value.substr(tab + 1, F.length(value) - tab)
     items = F.split(lines_text, ",")
-    well_formed = F.coalesce(
-        value.rlike(POSTINGS_VALUE_PATTERN) & F.forall(items, _fits_in_long), F.lit(False)
-    )
+    shape = (colon > 1) & (tab > colon + 1)
+    well_formed = F.coalesce(shape & F.forall(items, _fits_in_long), F.lit(False))
     lines = F.transform(items, lambda x: x.cast("bigint"))
     return {
         "word": word,
@@ -45,10 +56,22 @@ def postings_value_parts(value: Column) -> dict[str, Column]:
 
 
 def chunk_count_parts(value: Column) -> dict[str, Column]:
-    """Columns ``path``, ``chunk`` and ``n_lines`` of a saved chunk-count line."""
+    """Columns ``path``, ``chunk``, ``n_lines`` of a saved ``path,chunk<TAB>n_lines`` line.
+
+    The path may itself hold commas: the chunk is the text between the last
+    ',' before the last tab and that tab.
+    """
+    tab = _last_position(value, "\t")
+    head = value.substr(F.lit(1), tab - 1)
+    comma = _last_position(head, ",")
+    chunk_text = head.substr(comma + 1, F.length(head) - comma)
+    count_text = value.substr(tab + 1, F.length(value) - tab)
     return {
-        "path": F.regexp_extract(value, CHUNK_COUNT_PATTERN, 1),
-        "chunk": F.regexp_extract(value, CHUNK_COUNT_PATTERN, 2).cast("bigint"),
-        "n_lines": F.regexp_extract(value, CHUNK_COUNT_PATTERN, 3).cast("bigint"),
-        "well_formed": F.coalesce(value.rlike(CHUNK_COUNT_PATTERN), F.lit(False)),
+        "path": head.substr(F.lit(1), comma - 1),
+        "chunk": chunk_text.cast("bigint"),
+        "n_lines": count_text.cast("bigint"),
+        "well_formed": F.coalesce(
+            (comma > 0) & chunk_text.rlike(CHUNK_PATTERN) & count_text.rlike(COUNT_PATTERN),
+            F.lit(False),
+        ),
     }
