@@ -18,10 +18,16 @@ from concordia.operators.prefix import exclusive_running_sum
 def count_chunk_lines(lines: DataFrame, identity: str = "path") -> DataFrame:
     """Lines per chunk of each file: ``identity, chunk, n_lines``.
 
-    ``lines`` must hold one row per line (see ``visible_lines``). Counting is a
-    partial aggregate on the map side followed by a shuffle of the counts.
+    ``n_lines`` counts the distinct offsets of the chunk, so repeated
+    deliveries count once. Only the three key columns are read; both steps
+    aggregate on the map side before they shuffle.
     """
-    return lines.groupBy(identity, "chunk").agg(F.count(F.lit(1)).alias("n_lines"))
+    return (
+        lines.select(identity, "chunk", "offset")
+        .distinct()
+        .groupBy(identity, "chunk")
+        .agg(F.count(F.lit(1)).alias("n_lines"))
+    )
 
 
 def chunk_line_offsets(chunk_counts: DataFrame, identity: str = "path") -> DataFrame:
@@ -52,9 +58,9 @@ def number_positioned(
 ) -> DataFrame:
     """Adds ``line_no`` to rows that carry ``identity, chunk, pos``.
 
-    The chunk counts are read off the positioned rows, which are already
-    clustered by ``(identity, chunk)``, so counting needs no extra shuffle.
-    Pass ``chunk_offsets`` to number from offsets saved by an earlier job.
+    Without ``chunk_offsets`` the chunk counts are read off the positioned
+    rows (the largest ``pos`` of each chunk). Pass ``chunk_offsets`` to number
+    from counts computed separately or saved by an earlier job.
     """
     if chunk_offsets is None:
         counts = positioned.groupBy(identity, "chunk").agg(F.max("pos").alias("n_lines"))
@@ -75,6 +81,8 @@ def number_lines(
     is per full path; ``file`` is the base name. With ``strip_bom`` a U+FEFF at
     the start of a file's first line is removed.
     """
+    if chunk_offsets is None:
+        chunk_offsets = chunk_line_offsets(count_chunk_lines(lines))
     numbered = number_positioned(position_in_chunk(lines), "path", chunk_offsets)
     line = F.col("line")
     if strip_bom:

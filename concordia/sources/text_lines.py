@@ -18,16 +18,12 @@ LINE_COLUMNS = ["path", "chunk", "offset", "line"]
 def visible_lines(text_lines: DataFrame) -> DataFrame:
     """Drops hidden paths and keeps one copy of every ``(path, offset)``.
 
-    Repeated deliveries of a split are identical row for row, so the copy kept
-    does not matter. The deduplication is an aggregate with a map-side partial
-    step and a shuffle on ``(path, offset)``, so even a chunk delivered many
-    times is spread over many tasks by offset.
+    Repeated deliveries of a split are identical row for row, so a plain
+    ``distinct`` over the line columns keeps exactly one copy. It is a hash
+    aggregate with a map-side partial step and a shuffle on the whole row, so
+    even a chunk delivered many times is spread over many tasks by offset.
     """
-    return (
-        text_lines.where(~is_hidden(F.col("path")))
-        .select(*LINE_COLUMNS)
-        .dropDuplicates(["path", "offset"])
-    )
+    return text_lines.where(~is_hidden(F.col("path"))).select(*LINE_COLUMNS).distinct()
 
 
 def clean_lines(text_lines: DataFrame) -> DataFrame:
