@@ -45,7 +45,7 @@ def postings_value_parts(value: Column) -> dict[str, Column]:
     items = F.split(lines_text, ",")
     shape = (colon > 1) & (tab > colon + 1)
     well_formed = F.coalesce(shape & F.forall(items, _fits_in_long), F.lit(False))
-    lines = F.transform(items, lambda x: x.cast("bigint"))
+    lines = F.when(well_formed, F.transform(items, lambda x: x.try_cast("bigint")))
     return {
         "word": word,
         "file": file,
@@ -68,8 +68,8 @@ def chunk_count_parts(value: Column) -> dict[str, Column]:
     count_text = value.substr(tab + 1, F.length(value) - tab)
     return {
         "path": head.substr(F.lit(1), comma - 1),
-        "chunk": chunk_text.cast("bigint"),
-        "n_lines": count_text.cast("bigint"),
+        "chunk": chunk_text.try_cast("bigint"),
+        "n_lines": count_text.try_cast("bigint"),
         "well_formed": F.coalesce(
             (comma > 0) & chunk_text.rlike(CHUNK_PATTERN) & count_text.rlike(COUNT_PATTERN),
             F.lit(False),

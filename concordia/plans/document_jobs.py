@@ -132,7 +132,7 @@ d_lines AS (SELECT 'doc_' || doc_id || '.txt' AS file, seq::BIGINT AS line_no, l
 s_lines AS (
   SELECT source || '.txt' AS file, line,
          (row_number() OVER (PARTITION BY source ORDER BY doc_id, seq))::BIGINT AS line_no
-  FROM raw
+  FROM raw WHERE source IS NOT NULL
 ),
 stop AS (SELECT DISTINCT lower(w) AS word FROM unnest(
   ['The', 'AND', 'of', 'to', 'is', 'le', 'la', 'de', 'der', 'und', 'el', 'don''t']) t(w))
@@ -159,10 +159,14 @@ def index_document_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A source's documents are its chunks in ``doc_id`` order: line numbers run
     on from one document to the next through the chunked numbering, so no
-    source is ever gathered in one task.
+    source is ever gathered in one task. Documents without a source belong
+    to no file and are left out.
     """
     documents = spread(
-        read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"), "doc_id"
+        read_table(spark, tables_dir, "documents")
+        .where(F.col("source").isNotNull())
+        .select("doc_id", "source", "text"),
+        "doc_id",
     )
     pieces = docs.split_text(
         documents,
