@@ -79,7 +79,9 @@ def number_lines(
 
     ``lines`` holds one row per line (``path, chunk, offset, line``). Numbering
     is per full path; ``file`` is the base name. With ``strip_bom`` a U+FEFF at
-    the start of a file's first line is removed.
+    the start of a file's first line is removed. The chunk counts are an
+    aggregate over the key columns alone, so the running sum never re-runs
+    the per-chunk window over the lines.
     """
     if chunk_offsets is None:
         chunk_offsets = chunk_line_offsets(count_chunk_lines(lines))

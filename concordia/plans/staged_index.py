@@ -98,12 +98,24 @@ def read_chunk_counts(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.where(F.col("well_formed")).drop("well_formed")
 
 
-def postings_stage(lines: DataFrame, stopwords: DataFrame, chunk_counts: DataFrame) -> DataFrame:
-    """Stage 2 result: ``word, file, lines`` numbered from the saved chunk counts."""
+def occurrences_stage(lines: DataFrame, stopwords: DataFrame, chunk_counts: DataFrame) -> DataFrame:
+    """Kept occurrences ``word, path, file, line_no``, numbered from the saved chunk counts."""
     offsets = numbering.chunk_line_offsets(chunk_counts)
     numbered = numbering.number_lines(lines, chunk_offsets=offsets)
-    kept = tokens.remove_stopwords(tokens.lowercase_tokens(tokens.tokenize(numbered)), stopwords)
-    return postings.sort_posting_lines(kept)
+    return tokens.remove_stopwords(tokens.lowercase_tokens(tokens.tokenize(numbered)), stopwords)
+
+
+def postings_stage(lines: DataFrame, stopwords: DataFrame, chunk_counts: DataFrame) -> DataFrame:
+    """Stage 2 result: ``word, file, lines`` numbered from the saved chunk counts."""
+    return postings.sort_posting_lines(occurrences_stage(lines, stopwords, chunk_counts))
+
+
+def write_postings_stage(
+    spark: SparkSession, lines: DataFrame, stopwords: DataFrame, counts_dir: str, out: str
+) -> None:
+    """Stage 2: saves the postings text sorted by the bytes of ``word:file``."""
+    kept = occurrences_stage(lines, stopwords, read_chunk_counts(spark, counts_dir))
+    text_sink.write_postings(postings.sort_posting_lines(kept), out)
 
 
 def read_postings_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,7 +142,13 @@ def quarantined_lines(parsed: DataFrame, run: str) -> DataFrame:
     chunk offsets come from a count over all chunks, which is a cheap
     partial aggregate.
     """
-    bad_chunks = parsed.where(~F.col("well_formed")).select("path", "chunk").distinct()
+    bad = parsed.where(~F.col("well_formed"))
+    if bad.isEmpty():
+        return bad.select(
+            F.lit(run).alias("run"), F.col("path").alias("part_file"),
+            F.lit(0).cast("long").alias("line_no"), "value",
+        )
+    bad_chunks = bad.select("path", "chunk").distinct()
     offsets = numbering.chunk_line_offsets(numbering.count_chunk_lines(parsed))
     selected = parsed.join(bad_chunks, ["path", "chunk"], "left_semi")
     numbered = numbering.number_positioned(numbering.position_in_chunk(selected), "path", offsets)
@@ -177,9 +195,7 @@ def build_staged_index(
     postings_dir = run_stage(
         spark,
         run.stage_dir("postings"),
-        lambda out: text_sink.write_postings(
-            postings_stage(visible, stopwords, read_chunk_counts(spark, counts_dir)), out
-        ),
+        lambda out: write_postings_stage(spark, visible, stopwords, counts_dir, out),
         resume,
     )
 
@@ -211,11 +227,12 @@ def saved_postings(
 ) -> DataFrame:
     """Runs stages 1 and 2 and returns the saved postings read back as ``word, file, lines``."""
     visible = visible_lines(lines)
-    counts = saved_chunk_counts(spark, lines, temp)
+    saved_chunk_counts(spark, lines, temp)
+    counts_dir = completed_attempt(spark, f"{temp.rstrip('/')}/line-counts")
     folder = run_stage(
         spark,
         f"{temp.rstrip('/')}/postings",
-        lambda out: text_sink.write_postings(postings_stage(visible, stopwords, counts), out),
+        lambda out: write_postings_stage(spark, visible, stopwords, counts_dir, out),
         resume=False,
     )
     parts = postings_value_parts(F.col("value"))

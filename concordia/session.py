@@ -96,3 +96,4 @@ def remove_own(spark: SparkSession, path: str) -> None:
     """Deletes a folder this process created earlier in the same run."""
     fs, hpath = _fs_and_path(spark, path)
     fs.delete(hpath, True)
+

@@ -72,3 +72,4 @@ def parse_index_text(values: DataFrame) -> DataFrame:
         F.substring_index(F.col("value"), "\t", 1).alias("word"),
         F.expr("substr(value, instr(value, '\t') + 1)").alias("entries"),
     )
+
