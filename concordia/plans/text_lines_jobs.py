@@ -18,7 +18,7 @@ from concordia.sinks import text as text_sink
 from concordia.sources.tables import read_table
 from concordia.sources.text_lines import clean_lines
 
-# DuckDB views shared by the reference SQL of this module. DuckDB lowercases a
+# DuckDB views shared by the SQL statements of this module. DuckDB lowercases a
 # final capital sigma to σ, so the token is rewritten to ς first where the
 # Unicode final-sigma rule applies (after a letter, not before one).
 TEXT_LINES_VIEWS = r"""

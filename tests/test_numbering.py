@@ -95,6 +95,7 @@ def test_folder_quirks(spark, tmp_path):
 
 
 def test_invalid_utf8_is_replaced(spark, tmp_path):
+    # Deliberately corrupted bytes, made up for the test: 0xFF is never valid UTF-8.
     (tmp_path / "bad.txt").write_bytes(b"A\xffB")
     lines = read_text_folder(spark, str(tmp_path))
     kept = tokens.lowercase_tokens(tokens.tokenize(numbering.number_lines(lines, strip_bom=False)))

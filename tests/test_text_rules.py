@@ -56,6 +56,7 @@ def _parse(spark, values):
 
 
 def test_postings_values(spark):
+    # Made-up postings lines, malformed on purpose where listed as bad.
     long_list = ",".join(str(n) for n in range(100000, 0, -1))
     good = ["dog:b.txt\t2,1", "a:b:c.txt\t9223372036854775807", "w:my f+\u00e9%.txt\t3,3,1",
             "x\ty:f\t1", "w:" + "f\t" + long_list]
