@@ -36,8 +36,10 @@ READ_POSTINGS_SQL = SAVED_POSTINGS_VIEWS + (
 
 
 def read_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Well-formed saved postings lines parsed into typed rows."""
-    return postings_text.read_postings(read_table(spark, tables_dir, "saved_postings"))
+    """Well-formed saved postings lines parsed into typed rows; malformed ones are quarantined."""
+    return postings_text.read_postings_with_quarantine(
+        read_table(spark, tables_dir, "saved_postings"), new_work_path(spark, "postings-quarantine")
+    )
 
 
 VALIDATE_SAVED_POSTINGS_SQL = SAVED_POSTINGS_VIEWS + (

@@ -41,6 +41,16 @@ class OutputExistsError(FileExistsError):
     """The output folder exists; the index job never overwrites it."""
 
 
+class StageExistsError(FileExistsError):
+    """A stage folder exists and the run was not asked to resume from it."""
+
+
+def require_new(spark: SparkSession, folder: str) -> None:
+    """Fails before anything is written when ``folder`` already exists."""
+    if path_exists(spark, folder):
+        raise StageExistsError(folder)
+
+
 @dataclass(frozen=True)
 class StagedRun:
     """Folders of one staged index run."""
@@ -184,6 +194,9 @@ def build_staged_index(
         if resume and read_marker(spark, run.published_marker) == output:
             return text_sink.parse_index_text(text_sink.read_text_values(spark, output))
         raise OutputExistsError(output)
+    if not resume:
+        for stage in STAGES:
+            require_new(spark, run.stage_dir(stage))
     visible = visible_lines(lines)
 
     counts_dir = run_stage(
@@ -212,7 +225,8 @@ def build_staged_index(
 
 
 def saved_chunk_counts(spark: SparkSession, lines: DataFrame, temp: str) -> DataFrame:
-    """Runs stage 1 alone and returns the saved counts read back."""
+    """Runs stage 1 alone and returns the saved counts read back; fails if its folder exists."""
+    require_new(spark, f"{temp.rstrip('/')}/line-counts")
     folder = run_stage(
         spark,
         f"{temp.rstrip('/')}/line-counts",
@@ -226,6 +240,7 @@ def saved_postings(
     spark: SparkSession, lines: DataFrame, stopwords: DataFrame, temp: str
 ) -> DataFrame:
     """Runs stages 1 and 2 and returns the saved postings read back as ``word, file, lines``."""
+    require_new(spark, f"{temp.rstrip('/')}/postings")
     visible = visible_lines(lines)
     saved_chunk_counts(spark, lines, temp)
     counts_dir = completed_attempt(spark, f"{temp.rstrip('/')}/line-counts")

@@ -53,6 +53,15 @@ def validate_saved_postings(saved: DataFrame) -> DataFrame:
     )
 
 
+def read_postings_with_quarantine(saved: DataFrame, quarantine: str) -> DataFrame:
+    """Writes the malformed lines to ``quarantine`` (Parquet) and returns the well-formed rows.
+
+    Fails before writing if ``quarantine`` exists.
+    """
+    validate_saved_postings(saved).write.mode("errorifexists").parquet(quarantine)
+    return read_postings(saved)
+
+
 def read_postings_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A folder of postings text files in the ``run, part_file, line_no, value`` shape.
 

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from concordia.plans import cli
-from concordia.plans.staged_index import OutputExistsError, build_staged_index
+from concordia.plans.staged_index import OutputExistsError, StageExistsError, build_staged_index
 from concordia.sources.stopwords import read_stopword_file
 from concordia.sources.text_lines import read_text_folder
 from tests.conftest import write_files
@@ -67,3 +67,6 @@ def test_resume_ignores_partial_attempts(spark, corpus):
     assert sorted(f"{r.word}\t{r.entries}" for r in again) == INDEX
     with pytest.raises(OutputExistsError):
         build_staged_index(spark, lines, stop, temp, out, resume=False)
+    with pytest.raises(StageExistsError):
+        build_staged_index(spark, lines, stop, temp, str(corpus / "other"), resume=False)
+    assert not (corpus / "other").exists()
