@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from concordia.functions.text import base_name
 from concordia.operators import postings, tokens
+from concordia.operators.joins import broadcast_if_small
 from concordia.plans import corpus
 from concordia.plans.document_jobs import LATEST_DOC_TEXT_LINES_VIEWS
 from concordia.plans.postings_jobs import SAVED_POSTINGS_VIEWS
@@ -34,10 +35,15 @@ def refresh_postings(old: DataFrame, doc_texts: DataFrame, stopwords: DataFrame)
     A label is refreshed when it is the base name of a ``doc_texts`` path: its
     postings are rebuilt from the current revisions of all paths with that
     base name, each numbered within its path, and its old postings vanish.
-    Every other label keeps all its old numbers, concatenated.
+    Every other label keeps all its old numbers, concatenated. The refreshed
+    labels come from the ``path`` column alone and are broadcast after a size
+    check, so old postings of a label shared by many files are never gathered
+    in one task.
     """
     current = docs.latest_revisions(doc_texts)
-    refreshed = current.select(base_name(F.col("path")).alias("file")).distinct()
+    refreshed = broadcast_if_small(
+        doc_texts.select(base_name(F.col("path")).alias("file")).distinct()
+    )
     lines = docs.split_text(
         spread(current, "path"), F.col("text"), [base_name(F.col("path")).alias("file")]
     )
