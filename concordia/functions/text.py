@@ -39,11 +39,6 @@ def split_tokens(text: Column) -> Column:
     return F.split(text, TOKEN_SPLIT_PATTERN)
 
 
-def non_empty_tokens(text: Column) -> Column:
-    """Array of the tokens of ``text``: maximal non-empty runs of non-delimiters, in order."""
-    return F.filter(split_tokens(text), lambda t: t != F.lit(""))
-
-
 def contains_delimiter(text: Column) -> Column:
     """True when ``text`` holds at least one delimiter character."""
     return text.rlike(DELIMITER_CLASS)

@@ -8,7 +8,6 @@ them and Catalyst reuses identical shuffles within one plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from concordia.operators import numbering, tokens
 from concordia.sources.stopwords import load_stopwords
@@ -59,7 +58,3 @@ def flagged(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_STOP_
 def chunk_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``path, chunk, n_lines`` of text_lines."""
     return numbering.count_chunk_lines(lines(spark, tables_dir))
-
-
-def label_column(by_path: bool) -> F.Column:
-    return F.col("path") if by_path else F.col("file")

@@ -90,10 +90,3 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
     finally:
         stream.close()
-
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Deletes a folder this process created earlier in the same run."""
-    fs, hpath = _fs_and_path(spark, path)
-    fs.delete(hpath, True)
-

@@ -67,3 +67,23 @@ def test_index_table_is_lossless(spark, tmp_path, sample_postings):
     back = table_sink.read_index_table(spark, out)
     assert back.schema.simpleString() == "struct<word:string,postings:array<struct<file:string,lines:array<bigint>>>>"
     assert sorted(map(repr, back.collect())) == sorted(map(repr, typed.collect()))
+
+
+def test_typed_index_renders_like_the_text_index(spark, sample_postings):
+    typed = postings.format_typed_index(postings.merge_postings(sample_postings))
+    direct = postings.format_index(postings.format_postings(sample_postings))
+    assert sorted(map(tuple, typed.collect())) == sorted(map(tuple, direct.collect()))
+
+
+def test_postings_folder_reads_back_with_line_numbers(spark, tmp_path, sample_postings):
+    from concordia.sources.postings_text import read_postings_folder
+
+    out = str(tmp_path / "postings")
+    text_sink.write_postings(sample_postings, out)
+    saved = read_postings_folder(spark, out)
+    numbers = sorted(r.line_no for r in saved.collect())
+    per_file = saved.groupBy("part_file").agg(F.max("line_no").alias("m"), F.count("*").alias("n")).collect()
+    assert all(r.m == r.n for r in per_file)
+    assert len(numbers) == sample_postings.count()
+    back = {(r.word, r.file): list(r.lines) for r in read_postings(saved).collect()}
+    assert back == {(r.word, r.file): list(r.lines) for r in sample_postings.collect()}
