@@ -18,8 +18,8 @@ INDEX = ["bone\t(b.txt,2)", "dog\t(a.txt,3),(b.txt,2,1)", "fox\t(a.txt,3,3,1)",
 def _read_index(folder):
     out = []
     for part in sorted(p for p in os.listdir(folder) if p.startswith("part-")):
-        with open(os.path.join(folder, part), encoding="utf-8") as fh:
-            out.extend(fh.read().splitlines())
+        with open(os.path.join(folder, part), encoding="utf-8", newline="") as fh:
+            out.extend(fh.read().split("\n")[:-1])
     return out
 
 
@@ -70,3 +70,16 @@ def test_resume_ignores_partial_attempts(spark, corpus):
     with pytest.raises(StageExistsError):
         build_staged_index(spark, lines, stop, temp, str(corpus / "other"), resume=False)
     assert not (corpus / "other").exists()
+
+
+def test_cli_over_tables_matches_format_index(spark, data_root, tmp_path):
+    from concordia.plans import text_lines_jobs as tl
+
+    folder = os.path.join(data_root, "sf0.001")
+    args = [f"{folder}/text_lines.parquet", str(tmp_path / "temp"), str(tmp_path / "out"),
+            f"{folder}/stop_lists.parquet#en"]
+    assert cli.main(args, spark=spark) == 0
+    written = _read_index(str(tmp_path / "out"))
+    expected = sorted((r.word, r.entries) for r in tl.format_index(spark, folder).collect())
+    assert written == [f"{w}\t{e}" for w, e in sorted(expected, key=lambda x: x[0].encode("utf-8"))]
+    assert cli.main(args[:3] + [f"{folder}/stop_lists.parquet#nosuchlist"], spark=spark) == 1
