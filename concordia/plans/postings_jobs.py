@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordia.functions.render import join_sorted_entries, render_entry
+from concordia.operators import postings as postings_ops
+from concordia.plans import corpus
+from concordia.plans.text_lines_jobs import TEXT_LINES_VIEWS
 from concordia.session import new_work_path
 from concordia.sinks import text as text_sink
 from concordia.sources import postings_text
@@ -96,3 +99,47 @@ def index_minimize(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "saved_postings"), f"{out}/index", f"{out}/quarantine"
     )
     return text_sink.parse_index_text(text_sink.read_text_values(spark, f"{out}/index"))
+
+
+def postings_drift(saved: DataFrame, current: DataFrame) -> DataFrame:
+    """Compares saved postings lines with current postings ``word, file, lines``.
+
+    One row per distinct well-formed saved line: ``run, part_file, line_no,
+    word, file, status`` where status is ``same`` (the current posting lists
+    exactly these numbers in this order), ``changed`` (the posting exists with
+    other numbers) or ``missing`` (the word no longer occurs in that file).
+    Both sides are keyed by ``(word, file)``, so the join spreads by posting.
+    """
+    now = current.select("word", "file", F.col("lines").alias("current_lines"))
+    joined = postings_text.read_postings(saved).join(now, ["word", "file"], "left")
+    status = (
+        F.when(F.col("current_lines").isNull(), F.lit("missing"))
+        .when(F.col("lines") == F.col("current_lines"), F.lit("same"))
+        .otherwise(F.lit("changed"))
+    )
+    return joined.select("run", "part_file", "line_no", "word", "file", status.alias("status"))
+
+
+def saved_postings_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which saved postings lines still match the current index of text_lines (stop list 'en')."""
+    current = postings_ops.sort_posting_lines(corpus.kept(spark, tables_dir))
+    return postings_drift(read_table(spark, tables_dir, "saved_postings"), current)
+
+
+def _saved_postings_drift_sql() -> str:
+    return (
+        TEXT_LINES_VIEWS
+        + ","
+        + SAVED_POSTINGS_VIEWS.replace("WITH s AS", "s AS", 1)
+        + """
+SELECT q.run, q.part_file, q.line_no, q.word, q.file,
+       CASE WHEN post.word IS NULL THEN 'missing'
+            WHEN list_transform(string_split(q.lst, ','), lambda x: x::BIGINT) = post.lines THEN 'same'
+            ELSE 'changed' END AS status
+FROM q LEFT JOIN post ON post.word = q.word AND post.file = q.file
+WHERE q.well_formed
+"""
+    )
+
+
+SAVED_POSTINGS_DRIFT_SQL = _saved_postings_drift_sql()
