@@ -89,3 +89,25 @@ def current_revision_index(spark: SparkSession, state_dir: str) -> DataFrame:
         .join(current, ["path", "epoch"])
         .select("word", "path", "lines")
     )
+
+
+def compact_revision_index(spark: SparkSession, state_dir: str) -> int | None:
+    """Folds the committed epochs of the revision index into one snapshot (between stream runs)."""
+    log = EpochLog(spark, state_dir)
+
+    def versions() -> DataFrame:
+        best = (
+            log.read("versions", VERSIONS_SCHEMA)
+            .groupBy("path")
+            .agg(F.max_by(F.struct("revision", "modified_at", "doc_id", "epoch"), _version_key()).alias("v"))
+        )
+        return best.select(
+            "path", "v.revision", "v.modified_at", "v.doc_id", F.col("v.epoch").alias("epoch")
+        )
+
+    def current() -> DataFrame:
+        return log.read("postings", POSTINGS_SCHEMA).join(
+            versions().select("path", "epoch"), ["path", "epoch"]
+        ).select("word", "path", "lines", "epoch")
+
+    return log.compact({"versions": (versions, None), "postings": (current, None)})

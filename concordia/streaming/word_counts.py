@@ -102,3 +102,20 @@ def current_word_counts(spark: SparkSession, state_dir: str) -> DataFrame:
         .agg(F.sum("n").cast("long").alias("n"))
         .where(F.col("n") > 0)
     )
+
+
+def compact_word_counts(spark: SparkSession, state_dir: str) -> int | None:
+    """Folds the committed epochs of the hourly counts into one snapshot (between stream runs)."""
+    log = EpochLog(spark, state_dir)
+
+    def totals() -> DataFrame:
+        return (
+            log.read("deltas", DELTAS_SCHEMA)
+            .groupBy("window_start", "word")
+            .agg(F.sum("n").cast("long").alias("n"), F.max("epoch").alias("epoch"))
+            .where(F.col("n") != 0)
+        )
+
+    return log.compact(
+        {"lines": (lambda: line_store.all_lines(log), "bucket"), "deltas": (totals, None)}
+    )

@@ -7,9 +7,13 @@ from concordia.operators import postings, tokens
 from concordia.operators.numbering import number_lines
 from concordia.sources.stopwords import stopwords_from_entries
 from concordia.sources.text_lines import visible_lines
-from concordia.streaming.line_index import current_line_index, start_line_index
-from concordia.streaming.revisions import current_revision_index, start_revision_index
-from concordia.streaming.word_counts import current_word_counts, start_word_counts
+from concordia.streaming.line_index import compact_line_index, current_line_index, start_line_index
+from concordia.streaming.revisions import (
+    compact_revision_index,
+    current_revision_index,
+    start_revision_index,
+)
+from concordia.streaming.word_counts import compact_word_counts, current_word_counts, start_word_counts
 
 SCHEMA = "path string, chunk bigint, offset bigint, line string, read_at timestamp"
 
@@ -53,6 +57,9 @@ def test_index_survives_restart_and_late_chunks(spark, tmp_path, stop):
     source, state, ckpt = str(tmp_path / "src"), str(tmp_path / "state"), str(tmp_path / "ckpt")
     _write_batch(spark, source, BATCHES[0])
     _run(start_line_index, spark, source, stop, state, ckpt)
+    first = {r.word: r.entries for r in current_line_index(spark, state).collect()}
+    assert compact_line_index(spark, state) == 0
+    assert {r.word: r.entries for r in current_line_index(spark, state).collect()} == first
     for rows in BATCHES[1:]:
         _write_batch(spark, source, rows)
     _run(start_line_index, spark, source, stop, state, ckpt)
@@ -60,16 +67,21 @@ def test_index_survives_restart_and_late_chunks(spark, tmp_path, stop):
     everything = [row for batch in BATCHES for row in batch]
     assert got == _batch_index(spark, everything, stop)
     assert got["dog"] == "(f.txt,3,2),(g.txt,1,1)"
+    compact_line_index(spark, state)
+    assert {r.word: r.entries for r in current_line_index(spark, state).collect()} == got
 
 
 def test_word_counts_per_hour(spark, tmp_path, stop):
     source, state, ckpt = str(tmp_path / "src"), str(tmp_path / "state"), str(tmp_path / "ckpt")
     _write_batch(spark, source, BATCHES[0])
     _run(start_word_counts, spark, source, stop, state, ckpt)
+    compact_word_counts(spark, state)
     for rows in BATCHES[1:]:
         _write_batch(spark, source, rows)
     _run(start_word_counts, spark, source, stop, state, ckpt)
     got = {(str(r.window_start), r.word): r.n for r in current_word_counts(spark, state).collect()}
+    compact_word_counts(spark, state)
+    assert {(str(r.window_start), r.word): r.n for r in current_word_counts(spark, state).collect()} == got
     assert got == {
         ("2026-01-01 10:00:00", "dog"): 2, ("2026-01-01 10:00:00", "fox"): 1,
         ("2026-01-01 10:00:00", "﻿odd"): 1, ("2026-01-01 11:00:00", "dog"): 1,
@@ -90,7 +102,8 @@ def test_revision_index_keeps_newest(spark, tmp_path, stop):
         df = spark.createDataFrame(rows, "doc_id bigint, path string, revision int, modified_at string, ingested_at string, text string")
         df.select("doc_id", "path", "revision", F.to_timestamp("modified_at").alias("modified_at"),
                   F.to_timestamp("ingested_at").alias("ingested_at"), "text").coalesce(1).write.mode("append").parquet(source)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
-    start_revision_index(stream, stop, state, ckpt).awaitTermination()
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+        start_revision_index(stream, stop, state, ckpt).awaitTermination()
+        compact_revision_index(spark, state)
     got = sorted((r.word, r.path, list(r.lines)) for r in current_revision_index(spark, state).collect())
     assert got == [("new", "/p/a.txt", [2, 1]), ("text", "/p/a.txt", [1])]
