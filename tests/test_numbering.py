@@ -110,8 +110,8 @@ def test_clean_lines_strips_only_the_first_lines_bom(spark):
     from concordia.sources.text_lines import clean_lines
 
     # Made-up lines: the file's first line (offset 5) arrives last; a later line also starts with U+FEFF.
-    rows = [("/a/x.txt", 0, 40, "﻿kept"), ("/a/x.txt", 0, 5, "﻿stripped"),
-            ("/a/x.txt", 0, 40, "﻿kept"), ("/a/.hid/y.txt", 0, 0, "﻿hidden")]
+    rows = [("/a/x.txt", 0, 40, "\ufeffkept"), ("/a/x.txt", 0, 5, "\ufeffstripped"),
+            ("/a/x.txt", 0, 40, "\ufeffkept"), ("/a/.hid/y.txt", 0, 0, "\ufeffhidden")]
     df = spark.createDataFrame(rows, "path string, chunk bigint, offset bigint, line string")
     got = sorted((r.file, r.offset, r.line) for r in clean_lines(df).collect())
-    assert got == [("x.txt", 5, "stripped"), ("x.txt", 40, "﻿kept")]
+    assert got == [("x.txt", 5, "stripped"), ("x.txt", 40, "\ufeffkept")]

@@ -22,12 +22,12 @@ SCHEMA = "path string, chunk bigint, offset bigint, line string, read_at timesta
 # is delivered again.
 BATCHES = [
     [("/c/f.txt", 100, 100, "dog fox", "2026-01-01 10:05:00"),
-     ("/c/f.txt", 100, 150, "﻿odd dog", "2026-01-01 10:05:00"),
-     ("/c/g.txt", 0, 0, "﻿The dog", "2026-01-01 11:00:00")],
-    [("/c/f.txt", 0, 3, "﻿Fox the", "2026-01-03 09:00:00"),
+     ("/c/f.txt", 100, 150, "\ufeffodd dog", "2026-01-01 10:05:00"),
+     ("/c/g.txt", 0, 0, "\ufeffThe dog", "2026-01-01 11:00:00")],
+    [("/c/f.txt", 0, 3, "\ufeffFox the", "2026-01-03 09:00:00"),
      ("/c/f.txt", 100, 100, "dog fox", "2026-01-01 10:05:00"),
      ("/c/_hidden.txt", 0, 0, "dog", "2026-01-03 09:00:00")],
-    [("/c/f.txt", 100, 150, "﻿odd dog", "2026-01-01 10:05:00"),
+    [("/c/f.txt", 100, 150, "\ufeffodd dog", "2026-01-01 10:05:00"),
      ("/d/g.txt", 0, 7, "dog", "2026-01-03 09:30:00")],
 ]
 
@@ -84,7 +84,7 @@ def test_word_counts_per_hour(spark, tmp_path, stop):
     assert {(str(r.window_start), r.word): r.n for r in current_word_counts(spark, state).collect()} == got
     assert got == {
         ("2026-01-01 10:00:00", "dog"): 2, ("2026-01-01 10:00:00", "fox"): 1,
-        ("2026-01-01 10:00:00", "﻿odd"): 1, ("2026-01-01 11:00:00", "dog"): 1,
+        ("2026-01-01 10:00:00", "\ufeffodd"): 1, ("2026-01-01 11:00:00", "dog"): 1,
         ("2026-01-03 09:00:00", "fox"): 1, ("2026-01-03 09:00:00", "dog"): 1,
     }
 
