@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from concordia.operators import postings, tokens
 from concordia.operators.numbering import number_positioned
 from concordia.plans import corpus
+from concordia.plans.text_lines_jobs import duckdb_word
 from concordia.sources import documents as docs
 from concordia.sources.stopwords import stopwords_from_entries
 from concordia.sources.tables import read_table, spread
@@ -52,6 +53,7 @@ LATEST_DOC_TEXT_LINES_VIEWS = DOC_TEXT_LINES_TEMPLATE.format(
 
 def _index_sql(lines_cte: str, label: str) -> str:
     """DuckDB CTEs tokenizing ``lines_cte`` and rendering the index keyed by ``label``."""
+    word = duckdb_word("token")
     return rf"""
 , tok AS (
   SELECT {label} AS label, line_no, token FROM (
@@ -62,8 +64,7 @@ def _index_sql(lines_cte: str, label: str) -> str:
 ),
 occ AS (
   SELECT * FROM (
-    SELECT lower(regexp_replace(token, '(\pL\p{{Mn}}*)Σ(\p{{Mn}}*)($|[^\pL\p{{Mn}}])', '\1ς\2\3', 'g'))
-             AS word, label, line_no FROM tok)
+    SELECT {word} AS word, label, line_no FROM tok)
   WHERE word NOT IN (SELECT word FROM stop)
 ),
 post AS (

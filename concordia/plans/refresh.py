@@ -20,6 +20,7 @@ from concordia.operators.joins import broadcast_if_small
 from concordia.plans import corpus
 from concordia.plans.document_jobs import LATEST_DOC_TEXT_LINES_VIEWS
 from concordia.plans.postings_jobs import SAVED_POSTINGS_VIEWS
+from concordia.plans.text_lines_jobs import duckdb_word
 from concordia.session import list_names, new_work_path, write_marker
 from concordia.sources import documents as docs
 from concordia.sources.postings_text import read_postings
@@ -98,14 +99,13 @@ tok AS (
 ),
 occ AS (
   SELECT * FROM (
-    SELECT lower(regexp_replace(token, '(\pL\p{Mn}*)Σ(\p{Mn}*)($|[^\pL\p{Mn}])', '\1ς\2\3', 'g'))
-             AS word, label, line_no FROM tok)
+    SELECT @WORD@ AS word, label, line_no FROM tok)
   WHERE word NOT IN (SELECT word FROM stop)
 ),
 fresh AS (SELECT word, label AS file, list(line_no ORDER BY line_no DESC) AS lines
           FROM occ GROUP BY word, label),
 labels AS (SELECT DISTINCT regexp_extract(path, '[^/]*$') AS file FROM doc_texts),
-"""
+""".replace("@WORD@", duckdb_word("token"))
     + SAVED_POSTINGS_VIEWS.replace("WITH s AS", "s AS", 1)
     + r""",
 old AS (

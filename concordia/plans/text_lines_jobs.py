@@ -18,9 +18,22 @@ from concordia.sinks import text as text_sink
 from concordia.sources.tables import read_table
 from concordia.sources.text_lines import clean_lines
 
-# DuckDB views shared by the SQL statements of this module. DuckDB lowercases a
-# final capital sigma to σ, so the token is rewritten to ς first where the
-# Unicode final-sigma rule applies (after a letter, not before one).
+
+
+def duckdb_word(column: str) -> str:
+    """DuckDB expression lowercasing a token like Spark's ``lower``.
+
+    DuckDB lowercases a final capital sigma to σ, so the token is rewritten to
+    ς first where the Unicode final-sigma rule applies (after a letter, not
+    before one).
+    """
+    return (
+        rf"lower(regexp_replace({column}, '(\pL\p{{Mn}}*)Σ(\p{{Mn}}*)($|[^\pL\p{{Mn}}])', "
+        r"'\1ς\2\3', 'g'))"
+    )
+
+
+# DuckDB views shared by the SQL statements of this module.
 TEXT_LINES_VIEWS = r"""
 WITH vis AS (
   SELECT DISTINCT path, chunk, "offset", line FROM text_lines
@@ -45,8 +58,7 @@ tok AS (
   WHERE token <> ''
 ),
 low AS (
-  SELECT lower(regexp_replace(token, '(\pL\p{Mn}*)Σ(\p{Mn}*)($|[^\pL\p{Mn}])', '\1ς\2\3', 'g'))
-           AS word, path, file, line_no, token
+  SELECT @WORD@ AS word, path, file, line_no, token
   FROM tok
 ),
 stop AS (SELECT DISTINCT lower(entry) AS word FROM stop_lists WHERE list_name = 'en'),
@@ -61,7 +73,7 @@ idx AS (
   SELECT word, string_agg('(' || file || ',' || lines_csv || ')', ',' ORDER BY file) AS entries
   FROM post GROUP BY word
 )
-"""
+""".replace("@WORD@", duckdb_word("token"))
 
 
 def _sql(select: str) -> str:
