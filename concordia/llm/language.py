@@ -35,7 +35,7 @@ SAMPLE_TOTAL = 6000
 MAX_LANGUAGES = 200
 LABEL_NOISE = 0.01
 #: A text whose likeliest language has a lower calibrated probability is rejected.
-MIN_CONFIDENCE = 0.5
+MIN_CONFIDENCE = 0.4
 BLOCK_BYTES = 1 << 18
 
 #: Maps bytes that are not part of a word to spaces; all bytes of non-ASCII characters stay.
