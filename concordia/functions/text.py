@@ -30,7 +30,11 @@ def base_name(path: Column) -> Column:
 
 
 def is_hidden(path: Column) -> Column:
-    """True for paths whose base name or any folder name starts with '_' or '.'."""
+    """True for paths whose base name or any folder name starts with '_' or '.'.
+
+    ``path`` is a path of a corpus. Folders above the place where a corpus is
+    stored are no part of it, so cut them off first.
+    """
     return path.rlike(HIDDEN_PATH_PATTERN)
 
 

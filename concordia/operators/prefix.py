@@ -5,46 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows whose order values fall in the same range of this width are summed together.
+RANGE_WIDTH = 1 << 12
+
 
 def exclusive_running_sum(
-    df: DataFrame,
-    key: str,
-    order: str,
-    value: str,
-    out: str,
-    num_ranges: int | None = None,
+    df: DataFrame, key: str, order: str, value: str, out: str, width: int = RANGE_WIDTH
 ) -> DataFrame:
     """Adds ``out`` = sum of ``value`` over the rows of the same ``key`` with a smaller ``order``.
 
     A window partitioned by ``key`` alone would put all rows of a hot key in
-    one task. Instead the rows are range-partitioned on ``(key, order)``, so a
-    hot key is cut into many consecutive ranges. Each range computes a running
-    sum of its own rows; the per-range totals (at most ``num_ranges`` rows per
-    key) get a second, tiny running sum, and the two are added. ``order`` must
-    be unique within a key.
+    one task. Instead ``order`` is cut into ranges of ``width``: each range
+    sums its own rows, the ranges' totals get a second running sum, and the two
+    are added. Ranges follow from the data alone, so the result is the same
+    however often and wherever Spark computes it. ``order`` must be a whole
+    number and unique within a key.
     """
-    spark = df.sparkSession
-    n = num_ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(key), F.col(order)).withColumn(
-        "_range", F.spark_partition_id()
-    )
-    within = (
-        Window.partitionBy("_range", key)
-        .orderBy(order)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(within), F.lit(0)))
-    totals = ranged.groupBy("_range", key).agg(F.sum(value).alias("_range_total"))
-    earlier = (
-        Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranged = df.withColumn("_range", F.floor(F.col(order) / width))
+    before = (
+        Window.partitionBy(key, "_range").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     )
-    bases = totals.select(
-        "_range",
-        key,
-        F.coalesce(F.sum("_range_total").over(earlier), F.lit(0)).alias("_base"),
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    bases = (
+        ranged.groupBy(key, "_range")
+        .agg(F.sum(value).alias("_total"))
+        .select(key, "_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_base"))
     )
     return (
-        local.join(bases, ["_range", key])
+        ranged.withColumn("_local", F.coalesce(F.sum(value).over(before), F.lit(0)))
+        .join(bases, [key, "_range"])
         .withColumn(out, (F.col("_base") + F.col("_local")).cast("long"))
         .drop("_range", "_local", "_base")
     )

@@ -19,24 +19,28 @@ def word_counts(kept: DataFrame) -> DataFrame:
     return kept.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def posting_counts(kept: DataFrame) -> DataFrame:
+    """Occurrences of every word in every file label: ``word, file, n``."""
+    return kept.groupBy("word", "file").agg(F.count(F.lit(1)).alias("n"))
+
+
 def document_frequency(kept: DataFrame) -> DataFrame:
     """Per word: distinct labels, paths and lines holding it, and its occurrences.
 
-    Computed as a chain of aggregates that each shrink the data (lines, then
-    paths, then labels, then words) instead of several distinct counts at once.
+    ``kept`` has a row per occurrence, whose line is told by ``offset``. Repeats
+    within a line are counted first, mostly before the shuffle; paths, labels and
+    words are then summed up from far fewer rows.
     """
-    per_line = kept.groupBy("word", "file", "path", "line_no").agg(F.count(F.lit(1)).alias("c"))
-    per_path = per_line.groupBy("word", "file", "path").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum("c").alias("n_occurrences")
-    )
-    per_file = per_path.groupBy("word", "file").agg(
+    per_path = (
+        kept.groupBy("word", "file", "path", "offset")
+        .agg(F.count(F.lit(1)).alias("c"))
+        .groupBy("word", "file", "path")
+        .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("c").alias("n_occurrences"))
+    )
+    # every path has one label, so labels are counted apart from the sums
+    return per_path.groupBy("word").agg(
+        F.count_distinct("file").alias("n_files"),
         F.count(F.lit(1)).alias("n_paths"),
-        F.sum("n_lines").alias("n_lines"),
-        F.sum("n_occurrences").alias("n_occurrences"),
-    )
-    return per_file.groupBy("word").agg(
-        F.count(F.lit(1)).alias("n_files"),
-        F.sum("n_paths").cast("long").alias("n_paths"),
         F.sum("n_lines").cast("long").alias("n_lines"),
         F.sum("n_occurrences").cast("long").alias("n_occurrences"),
     )
@@ -79,13 +83,13 @@ def top_words_per_file(kept: DataFrame, k: int = 5, spread: int = RANK_SPREAD) -
     )
 
 
-def base_name_collisions(lines: DataFrame) -> DataFrame:
+def base_name_collisions(chunk_counts: DataFrame) -> DataFrame:
     """Base names shared by two or more paths: ``file, n_paths, n_lines``."""
     return (
-        lines.groupBy(base_name(F.col("path")).alias("file"))
+        chunk_counts.groupBy(base_name(F.col("path")).alias("file"))
         .agg(
             F.count_distinct("path").alias("n_paths"),
-            F.count(F.lit(1)).alias("n_lines"),
+            F.sum("n_lines").alias("n_lines"),
         )
         .where(F.col("n_paths") >= 2)
     )
@@ -139,28 +143,28 @@ def file_term_stats(
     )
 
 
-def index_entry_sizes(postings: DataFrame, label: str = "file") -> DataFrame:
+def index_entry_sizes(kept: DataFrame, label: str = "file") -> DataFrame:
     """Per word: ``n_bytes`` of its index line, ``n_files`` and ``n_occurrences``.
 
-    The byte length of ``word<TAB>(f,n,..),(g,n,..)`` is summed from the
-    lengths of the parts, so the (possibly huge) line is never built.
+    The byte length of ``word<TAB>(f,n,..),(g,n,..)`` is summed from the digits
+    of the line numbers and the lengths of the labels, so neither the line nor
+    a list of its numbers is ever built.
     """
-    lines_text = F.array_join(F.col("lines").cast("array<string>"), ",")
-    entry_bytes = F.octet_length(F.col(label)) + F.octet_length(lines_text) + F.lit(3)
-    per_word = postings.groupBy("word").agg(
-        F.sum(entry_bytes).alias("_entry_bytes"),
-        F.count(F.lit(1)).alias("n_files"),
-        F.sum(F.size("lines")).cast("long").alias("n_occurrences"),
+    per_file = kept.groupBy("word", label).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.length(F.col("line_no").cast("string"))).alias("digits")
     )
-    n_bytes = F.octet_length("word") + F.lit(1) + F.col("_entry_bytes") + F.col("n_files") - F.lit(1)
-    return per_word.select(
-        "word", n_bytes.cast("long").alias("n_bytes"), "n_files", "n_occurrences"
+    # an entry is '(' label (',' number)... ')', and a comma follows all but the last
+    entry_bytes = F.octet_length(F.col(label)) + F.col("n") + F.col("digits") + 3
+    return per_file.groupBy("word").agg(
+        (F.octet_length("word") + F.sum(entry_bytes)).cast("long").alias("n_bytes"),
+        F.count(F.lit(1)).alias("n_files"),
+        F.sum("n").cast("long").alias("n_occurrences"),
     )
 
 
-def largest_index_entries(postings: DataFrame, k: int = 100) -> DataFrame:
+def largest_index_entries(kept: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` words with the largest index lines: ``rank, word, n_bytes, n_files, n_occurrences``."""
-    return ranked_top(index_entry_sizes(postings), k, "n_bytes").select(
+    return ranked_top(index_entry_sizes(kept), k, "n_bytes").select(
         "rank", "word", "n_bytes", "n_files", "n_occurrences"
     )
 

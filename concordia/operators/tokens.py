@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from concordia.functions.text import split_tokens
-from concordia.operators.joins import broadcast_if_small
 
 
 def tokenize(numbered: DataFrame, keep: tuple[str, ...] = ("path", "file", "line_no")) -> DataFrame:
@@ -33,16 +32,16 @@ def lowercase_tokens(tokens: DataFrame) -> DataFrame:
 def remove_stopwords(occurrences: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Drops the occurrences whose ``word`` equals a stop word, keeping repeats of all others.
 
-    A left anti join on the whole word; the stop list is broadcast after a
-    size check.
+    A left anti join on the whole word, for which Spark broadcasts a stop list
+    below its own size limit.
     """
-    return occurrences.join(broadcast_if_small(stopwords.select("word")), "word", "left_anti")
+    return occurrences.join(stopwords.select("word"), "word", "left_anti")
 
 
 def flag_stopwords(occurrences: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Adds ``is_stop``: whether the occurrence's word is a stop word."""
     flags = stopwords.select("word").distinct().withColumn("is_stop", F.lit(True))
-    return occurrences.join(broadcast_if_small(flags), "word", "left").withColumn(
+    return occurrences.join(flags, "word", "left").withColumn(
         "is_stop", F.coalesce(F.col("is_stop"), F.lit(False))
     )
 
@@ -53,7 +52,7 @@ def stopword_hits(occurrences: DataFrame, stopwords: DataFrame) -> DataFrame:
     Only stop-word occurrences survive the semi join, and the count is partial
     on the map side, so the shuffle carries at most one row per stop word per task.
     """
-    small = broadcast_if_small(stopwords.select("word").distinct())
+    small = stopwords.select("word").distinct()
     removed = (
         occurrences.join(small, "word", "left_semi")
         .groupBy("word")

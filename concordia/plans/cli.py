@@ -1,12 +1,16 @@
-"""Command line: ``python -m concordia.plans.cli INPUT TEMP OUTPUT STOPWORDS [--resume]``.
+"""Command line: ``python -m concordia.plans.cli INPUT TEMP OUTPUT STOPWORDS [OPTION...]``.
 
 INPUT is a folder (or glob) of text files, or a Parquet table of lines
 (``path, chunk, offset, line``) when it ends in ``.parquet``. STOPWORDS is a
 text file with one entry per line, or ``<stop_lists table>.parquet#<list>``.
 Stage outputs go under TEMP; the index text is published to OUTPUT, which
-must not exist. ``--resume`` reuses the completed stages of an earlier run
-with the same TEMP. Exit status: 0 on success, 1 on a usage error or any
-failure.
+must not exist. Options:
+
+``--resume``          reuse the completed stages of an earlier run with the same TEMP
+``--case-sensitive``  keep the case of words and of stop-list entries
+``--single-file``     write the whole index to one sorted file
+
+Exit status: 0 on success, 1 on a usage error or any failure.
 """
 
 from __future__ import annotations
@@ -15,33 +19,37 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-USAGE = "usage: concordia INPUT TEMP OUTPUT STOPWORDS [--resume]"
+OPTIONS = ("--resume", "--case-sensitive", "--single-file")
+USAGE = f"usage: concordia INPUT TEMP OUTPUT STOPWORDS [{'] ['.join(OPTIONS)}]"
 
 
 def load_input(spark: SparkSession, path: str) -> DataFrame:
-    from concordia.sources.text_lines import read_text_folder
+    from concordia.operators.numbering import require_disjoint_chunks
+    from concordia.sources.text_lines import LINE_COLUMNS, read_text_folder, visible_lines
 
     if path.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(path).select("path", "chunk", "offset", "line")
-    return read_text_folder(spark, path)
+        lines = visible_lines(spark.read.parquet(path))
+        require_disjoint_chunks(lines)
+        return lines
+    return read_text_folder(spark, path).select(*LINE_COLUMNS)
 
 
-def load_stop_list(spark: SparkSession, spec: str) -> DataFrame:
+def load_stop_list(spark: SparkSession, spec: str, case_sensitive: bool = False) -> DataFrame:
     from concordia.sources.stopwords import load_stopwords, read_stopword_file
 
     if "#" in spec and spec.split("#", 1)[0].rstrip("/").endswith(".parquet"):
         table, list_name = spec.split("#", 1)
-        return load_stopwords(spark.read.parquet(table), list_name)
-    stop = read_stopword_file(spark, spec)
+        return load_stopwords(spark.read.parquet(table), list_name, case_sensitive)
+    stop = read_stopword_file(spark, spec, case_sensitive)
     stop.count()
     return stop
 
 
 def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     args = list(sys.argv[1:] if argv is None else argv)
-    resume = "--resume" in args
-    args = [a for a in args if a != "--resume"]
-    if len(args) != 4:
+    chosen = {a for a in args if a.startswith("--")}
+    args = [a for a in args if a not in chosen]
+    if len(args) != 4 or not chosen <= set(OPTIONS):
         print(USAGE, file=sys.stderr)
         return 1
     input_path, temp, output, stop_spec = args
@@ -49,9 +57,16 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
 
     session = spark or SparkSession.builder.appName("concordia-index").getOrCreate()
     try:
-        stopwords = load_stop_list(session, stop_spec)
+        case_sensitive = "--case-sensitive" in chosen
         build_staged_index(
-            session, load_input(session, input_path), stopwords, temp, output, resume=resume
+            session,
+            load_input(session, input_path),
+            load_stop_list(session, stop_spec, case_sensitive),
+            temp,
+            output,
+            resume="--resume" in chosen,
+            case_sensitive=case_sensitive,
+            single_file="--single-file" in chosen,
         )
     except Exception as exc:
         print(f"concordia: {type(exc).__name__}: {exc}", file=sys.stderr)

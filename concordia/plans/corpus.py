@@ -8,11 +8,13 @@ them and Catalyst reuses identical shuffles within one plan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from concordia.functions.text import is_hidden
 from concordia.operators import numbering, tokens
 from concordia.sources.stopwords import load_stopwords
 from concordia.sources.tables import read_table
-from concordia.sources.text_lines import visible_lines
+from concordia.sources.text_lines import LINE_COLUMNS, clean_lines, visible_lines
 
 DEFAULT_STOP_LIST = "en"
 
@@ -28,7 +30,8 @@ def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def numbered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbered lines: ``path, file, line_no, line, chunk, offset``."""
-    return numbering.number_lines(lines(spark, tables_dir))
+    table = read_table(spark, tables_dir, "text_lines")
+    return numbering.number_lines(table.where(~is_hidden(F.col("path"))).select(*LINE_COLUMNS))
 
 
 def token_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,13 +51,27 @@ def kept(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_STOP_LIS
     )
 
 
+def line_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lowercased tokens without line numbers, for counts that need none: ``word, path, file, offset``."""
+    found = tokens.tokenize(
+        clean_lines(read_table(spark, tables_dir, "text_lines")), keep=("path", "file", "offset")
+    )
+    return tokens.lowercase_tokens(found)
+
+
+def kept_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Those of :func:`line_words` that are not stop words."""
+    return tokens.remove_stopwords(line_words(spark, tables_dir), stopwords(spark, tables_dir))
+
+
 def flagged(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_STOP_LIST) -> DataFrame:
-    """All occurrences with ``is_stop``: ``word, path, file, line_no, is_stop``."""
+    """All words with ``is_stop``: ``word, path, file, offset, is_stop``."""
     return tokens.flag_stopwords(
-        occurrences(spark, tables_dir), stopwords(spark, tables_dir, list_name)
+        line_words(spark, tables_dir), stopwords(spark, tables_dir, list_name)
     )
 
 
 def chunk_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``path, chunk, n_lines`` of text_lines."""
-    return numbering.count_chunk_lines(lines(spark, tables_dir))
+    table = read_table(spark, tables_dir, "text_lines")
+    return numbering.count_chunk_lines(table.where(~is_hidden(F.col("path"))))

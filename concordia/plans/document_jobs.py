@@ -10,17 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordia.operators import postings, tokens
-from concordia.operators.numbering import number_positioned
+from concordia.operators.numbering import chunk_line_offsets, number_positioned
 from concordia.plans import corpus
 from concordia.plans.text_lines_jobs import duckdb_word
 from concordia.sources import documents as docs
 from concordia.sources.stopwords import stopwords_from_entries
-from concordia.sources.tables import read_table, spread
+from concordia.sources.tables import read_table
 
 # The stop list used with the shared documents table: used whole and
 # lowercased, so "don't" can never match a token.
 DOCUMENTS_STOP_ENTRIES = ["The", "AND", "of", "to", "is", "le", "la", "de", "der", "und", "el", "don't"]
 
+# Consecutive document ids whose lines one task counts when a source's lines are numbered.
+DOCUMENTS_PER_RANGE = 1 << 12
+
 # DuckDB: lines of doc_texts rows after the reader's line-end rules.
 DOC_TEXT_LINES_TEMPLATE = r"""
 WITH d AS (
@@ -91,7 +94,7 @@ SPLIT_LINES_SQL = DOC_TEXT_LINES_VIEWS + "SELECT doc_id, file, line_no, line FRO
 
 def split_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored revision split into numbered lines."""
-    return docs.split_lines(spread(read_table(spark, tables_dir, "doc_texts"), "doc_id"))
+    return docs.split_lines(read_table(spark, tables_dir, "doc_texts").repartition("doc_id"))
 
 
 INVERTED_INDEX_FROM_TABLE_SQL = (
@@ -101,7 +104,7 @@ INVERTED_INDEX_FROM_TABLE_SQL = (
 
 def inverted_index_from_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The index of a document table: each row one file, labelled by its base name."""
-    lines = docs.split_lines(spread(read_table(spark, tables_dir, "doc_texts"), "doc_id"))
+    lines = docs.split_lines(read_table(spark, tables_dir, "doc_texts").repartition("doc_id"))
     kept = _doc_index(lines, corpus.stopwords(spark, tables_dir), "file")
     return postings.index_from_occurrences(kept)
 
@@ -116,7 +119,7 @@ INDEX_LATEST_REVISIONS_SQL = (
 def index_latest_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings of the current revision of every path, keyed by full path."""
     current = docs.latest_revisions(read_table(spark, tables_dir, "doc_texts"))
-    lines = docs.split_text(spread(current, "path"), F.col("text"), ["path"])
+    lines = docs.split_text(current, F.col("text"), ["path"])
     kept = _doc_index(lines, corpus.stopwords(spark, tables_dir), "path")
     return postings.sort_posting_lines(kept, label="path")
 
@@ -124,7 +127,7 @@ def index_latest_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 # DuckDB: the shared documents table seen as files.
 DOCUMENTS_VIEWS = r"""
 WITH arr AS (
-  SELECT doc_id, source, string_split(text, chr(10)) AS a FROM documents
+  SELECT doc_id, coalesce(source, 'unknown') AS source, string_split(text, chr(10)) AS a FROM documents
 ),
 raw AS (
   SELECT doc_id, source, generate_subscripts(a, 1) AS seq, unnest(a) AS line FROM arr
@@ -133,7 +136,7 @@ d_lines AS (SELECT 'doc_' || doc_id || '.txt' AS file, seq::BIGINT AS line_no, l
 s_lines AS (
   SELECT source || '.txt' AS file, line,
          (row_number() OVER (PARTITION BY source ORDER BY doc_id, seq))::BIGINT AS line_no
-  FROM raw WHERE source IS NOT NULL
+  FROM raw
 ),
 stop AS (SELECT DISTINCT lower(w) AS word FROM unnest(
   ['The', 'AND', 'of', 'to', 'is', 'le', 'la', 'de', 'der', 'und', 'el', 'don''t']) t(w))
@@ -144,7 +147,7 @@ INDEX_DOCUMENTS_SQL = DOCUMENTS_VIEWS + _index_sql("d_lines", "file") + "SELECT
 
 def index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The index of the documents table with each document as file ``doc_<id>.txt``."""
-    documents = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"), "doc_id")
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text").repartition("doc_id")
     lines = docs.documents_as_files(documents)
     stop = stopwords_from_entries(spark, DOCUMENTS_STOP_ENTRIES)
     return postings.index_from_occurrences(_doc_index(lines, stop, "file"))
@@ -160,20 +163,22 @@ def index_document_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A source's documents are its chunks in ``doc_id`` order: line numbers run
     on from one document to the next through the chunked numbering, so no
-    source is ever gathered in one task. Documents without a source belong
-    to no file and are left out.
+    source is ever gathered in one task. Documents without a source are lines
+    of ``unknown.txt``.
     """
-    documents = spread(
+    source = F.coalesce("source", F.lit("unknown"))
+    documents = (
         read_table(spark, tables_dir, "documents")
-        .where(F.col("source").isNotNull())
-        .select("doc_id", "source", "text"),
-        "doc_id",
+        .select("doc_id", source.alias("source"), "text")
+        .repartition("doc_id")
     )
     pieces = docs.split_text(
         documents,
         F.col("text"),
         [F.concat(F.col("source"), F.lit(".txt")).alias("file"), F.col("doc_id").alias("chunk")],
     ).withColumnRenamed("line_no", "pos")
-    lines = number_positioned(pieces, identity="file")
+    counts = pieces.groupBy("file", "chunk").agg(F.max("pos").alias("n_lines"))
+    offsets = chunk_line_offsets(counts, identity="file", width=DOCUMENTS_PER_RANGE)
+    lines = number_positioned(pieces, offsets, identity="file")
     stop = stopwords_from_entries(spark, DOCUMENTS_STOP_ENTRIES)
     return postings.index_from_occurrences(_doc_index(lines, stop, "file"))

@@ -4,19 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from concordia.operators import numbering
 from concordia.plans import corpus
 from concordia.plans import staged_index as staged
 from concordia.plans.text_lines_jobs import TEXT_LINES_VIEWS
 from concordia.session import new_work_path
-from concordia.sources.tables import read_table
 
 LINE_REBUILD_SQL = TEXT_LINES_VIEWS + "SELECT path, chunk, count(*) AS n_lines FROM vis GROUP BY path, chunk"
 
 
+def _chunked_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of text_lines, checked to be numberable chunk by chunk."""
+    lines = corpus.lines(spark, tables_dir)
+    numbering.require_disjoint_chunks(lines)
+    return lines
+
+
 def line_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage 1: the saved line counts of every chunk, read back."""
     temp = new_work_path(spark, "index-temp")
-    return staged.saved_chunk_counts(spark, read_table(spark, tables_dir, "text_lines"), temp)
+    return staged.saved_chunk_counts(spark, corpus.lines(spark, tables_dir), temp)
 
 
 WORD_LINE_POSTINGS_SQL = TEXT_LINES_VIEWS + "SELECT word, file, lines FROM post"
@@ -27,7 +34,7 @@ def word_line_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     temp = new_work_path(spark, "index-temp")
     return staged.saved_postings(
         spark,
-        read_table(spark, tables_dir, "text_lines"),
+        _chunked_lines(spark, tables_dir),
         corpus.stopwords(spark, tables_dir),
         temp,
     )
@@ -41,7 +48,7 @@ def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = new_work_path(spark, "inverted-index")
     return staged.build_staged_index(
         spark,
-        read_table(spark, tables_dir, "text_lines"),
+        _chunked_lines(spark, tables_dir),
         corpus.stopwords(spark, tables_dir),
         temp=f"{base}/temp",
         output=f"{base}/output",

@@ -67,8 +67,7 @@ def minimized_index(parsed: DataFrame) -> DataFrame:
         render_entry(F.col("file"), F.col("lines_text")).alias("entry"),
     )
     return (
-        parsed.where(F.col("well_formed"))
-        .groupBy("word")
+        parsed.groupBy("word")
         .agg(join_sorted_entries(F.collect_list(pair)).alias("entries"))
     )
 
@@ -83,7 +82,7 @@ def minimize_saved_postings(saved: DataFrame, output: str, quarantine: str) -> N
     parsed.where(~F.col("well_formed")).select(
         "run", "part_file", "line_no", "value"
     ).write.mode("errorifexists").parquet(quarantine)
-    text_sink.write_index(minimized_index(parsed), output)
+    text_sink.write_index(minimized_index(parsed.where("well_formed")), output)
 
 
 INDEX_MINIMIZE_SQL = SAVED_POSTINGS_VIEWS + (

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from concordia.functions.text import base_name
 from concordia.operators import postings, tokens
-from concordia.operators.joins import broadcast_if_small
 from concordia.plans import corpus
 from concordia.plans.document_jobs import LATEST_DOC_TEXT_LINES_VIEWS
 from concordia.plans.postings_jobs import SAVED_POSTINGS_VIEWS
@@ -24,7 +23,7 @@ from concordia.plans.text_lines_jobs import duckdb_word
 from concordia.session import list_names, new_work_path, write_marker
 from concordia.sources import documents as docs
 from concordia.sources.postings_text import read_postings
-from concordia.sources.tables import read_table, spread
+from concordia.sources.tables import read_table
 
 COMMITS = "_commits"
 
@@ -37,17 +36,11 @@ def refresh_postings(old: DataFrame, doc_texts: DataFrame, stopwords: DataFrame)
     postings are rebuilt from the current revisions of all paths with that
     base name, each numbered within its path, and its old postings vanish.
     Every other label keeps all its old numbers, concatenated. The refreshed
-    labels come from the ``path`` column alone and are broadcast after a size
-    check, so old postings of a label shared by many files are never gathered
-    in one task.
+    labels come from the ``path`` column alone.
     """
     current = docs.latest_revisions(doc_texts)
-    refreshed = broadcast_if_small(
-        doc_texts.select(base_name(F.col("path")).alias("file")).distinct()
-    )
-    lines = docs.split_text(
-        spread(current, "path"), F.col("text"), [base_name(F.col("path")).alias("file")]
-    )
+    refreshed = doc_texts.select(base_name(F.col("path")).alias("file")).distinct()
+    lines = docs.split_text(current, F.col("text"), [base_name(F.col("path")).alias("file")])
     kept = tokens.remove_stopwords(
         tokens.lowercase_tokens(tokens.tokenize(lines, keep=("file", "line_no"))), stopwords
     )

@@ -14,10 +14,18 @@ interrupted run: a resumed run ignores it and starts a new attempt. Nothing
 the job did not create in the same run is ever deleted; abandoned attempts
 can be removed by the operator. The output folder only ever receives a
 finished index.
+
+Two small files make every stopping point safe. ``RUN`` is written first and
+describes the input, the stop list and the options; a run with others cannot
+resume. ``PUBLISHING`` names the finished index and the output folder before the
+one is renamed to the other, so a run that stopped right after the rename is
+known to be complete.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -26,15 +34,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordia.functions.parsing import chunk_count_parts, postings_value_parts
-from concordia.functions.text import is_hidden
 from concordia.operators import numbering, postings, tokens
 from concordia.plans.postings_jobs import minimized_index
 from concordia.session import list_names, path_exists, read_marker, rename, write_marker
 from concordia.sinks import text as text_sink
-from concordia.sources.text_lines import read_text_folder, visible_lines
 
 STAGES = ("line-counts", "postings", "index")
-PUBLISHED_MARKER = "PUBLISHED"
+
+
+class OtherRunError(ValueError):
+    """The temp folder belongs to a run with another input, stop list or options."""
 
 
 class OutputExistsError(FileExistsError):
@@ -62,12 +71,12 @@ class StagedRun:
         return f"{self.temp.rstrip('/')}/{stage}"
 
     @property
-    def quarantine(self) -> str:
-        return f"{self.temp.rstrip('/')}/quarantine"
+    def description(self) -> str:
+        return f"{self.temp.rstrip('/')}/RUN"
 
     @property
-    def published_marker(self) -> str:
-        return f"{self.temp.rstrip('/')}/{PUBLISHED_MARKER}"
+    def publishing(self) -> str:
+        return f"{self.temp.rstrip('/')}/PUBLISHING"
 
 
 def completed_attempt(spark: SparkSession, stage_dir: str) -> str | None:
@@ -94,83 +103,48 @@ def run_stage(
 # --- stage bodies -----------------------------------------------------------------
 
 
-def count_lines_stage(lines: DataFrame) -> DataFrame:
-    """Stage 1 result: ``path, chunk, n_lines`` of visible, deduplicated lines."""
-    return numbering.count_chunk_lines(lines)
+def _whole(parts: dict, value, columns: tuple[str, ...]) -> list:
+    """The parts of a line that this job wrote itself; a malformed one fails the query."""
+    bad = F.raise_error(F.concat(F.lit("malformed line in a saved stage: "), value))
+    first, *rest = columns
+    checked = F.when(parts["well_formed"], parts[first]).otherwise(bad)
+    return [checked.alias(first), *(parts[name].alias(name) for name in rest)]
 
 
 def read_chunk_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Saved ``path,chunk<TAB>n_lines`` lines back as ``path, chunk, n_lines``."""
-    parts = chunk_count_parts(F.col("value"))
-    parsed = text_sink.read_text_values(spark, folder).select(
-        *[parts[c].alias(c) for c in ("path", "chunk", "n_lines", "well_formed")]
+    value = F.col("value")
+    return text_sink.read_text_values(spark, folder).select(
+        *_whole(chunk_count_parts(value), value, ("path", "chunk", "n_lines"))
     )
-    return parsed.where(F.col("well_formed")).drop("well_formed")
 
 
-def occurrences_stage(lines: DataFrame, stopwords: DataFrame, chunk_counts: DataFrame) -> DataFrame:
-    """Kept occurrences ``word, path, file, line_no``, numbered from the saved chunk counts."""
-    offsets = numbering.chunk_line_offsets(chunk_counts)
-    numbered = numbering.number_lines(lines, chunk_offsets=offsets)
-    return tokens.remove_stopwords(tokens.lowercase_tokens(tokens.tokenize(numbered)), stopwords)
+def read_saved_postings(spark: SparkSession, folder: str) -> DataFrame:
+    """Saved postings lines back as ``word, file, lines_text, lines``."""
+    value = F.col("value")
+    return text_sink.read_text_values(spark, folder).select(
+        *_whole(postings_value_parts(value), value, ("word", "file", "lines_text", "lines"))
+    )
 
 
-def postings_stage(lines: DataFrame, stopwords: DataFrame, chunk_counts: DataFrame) -> DataFrame:
+def postings_stage(
+    lines: DataFrame, stopwords: DataFrame, chunk_counts: DataFrame, case_sensitive: bool = False
+) -> DataFrame:
     """Stage 2 result: ``word, file, lines`` numbered from the saved chunk counts."""
-    return postings.sort_posting_lines(occurrences_stage(lines, stopwords, chunk_counts))
-
-
-def write_postings_stage(
-    spark: SparkSession, lines: DataFrame, stopwords: DataFrame, counts_dir: str, out: str
-) -> None:
-    """Stage 2: saves the postings text sorted by the bytes of ``word:file``."""
-    kept = occurrences_stage(lines, stopwords, read_chunk_counts(spark, counts_dir))
-    text_sink.write_postings(postings.sort_posting_lines(kept), out)
-
-
-def read_postings_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """A saved postings folder parsed into ``word, file, lines_text, lines, well_formed`` rows.
-
-    Line numbers within the part files are not needed for the index; they are
-    only computed for malformed lines, see :func:`quarantined_lines`.
-    """
-    raw = read_text_folder(spark, folder).where(~is_hidden(F.col("path")))
-    parts = postings_value_parts(F.col("line"))
-    return raw.select(
-        "path",
-        "chunk",
-        "offset",
-        F.col("line").alias("value"),
-        *[parts[c].alias(c) for c in ("word", "file", "lines_text", "lines", "well_formed")],
-    )
-
+    offsets = numbering.chunk_line_offsets(chunk_counts)
+    found = tokens.tokenize(numbering.number_from_counts(lines, offsets))
+    words = found.withColumnRenamed("token", "word") if case_sensitive else tokens.lowercase_tokens(found)
+    return postings.sort_posting_lines(tokens.remove_stopwords(words, stopwords))
 
-def quarantined_lines(parsed: DataFrame, run: str) -> DataFrame:
-    """Malformed lines of a postings folder with their file name and line number.
 
-    Only chunks that hold a malformed line are positioned line by line; the
-    chunk offsets come from a count over all chunks, which is a cheap
-    partial aggregate.
-    """
-    bad = parsed.where(~F.col("well_formed"))
-    if bad.isEmpty():
-        return bad.select(
-            F.lit(run).alias("run"), F.col("path").alias("part_file"),
-            F.lit(0).cast("long").alias("line_no"), "value",
-        )
-    bad_chunks = bad.select("path", "chunk").distinct()
-    offsets = numbering.chunk_line_offsets(numbering.count_chunk_lines(parsed))
-    selected = parsed.join(bad_chunks, ["path", "chunk"], "left_semi")
-    numbered = numbering.number_positioned(numbering.position_in_chunk(selected), "path", offsets)
-    return numbered.where(~F.col("well_formed")).select(
-        F.lit(run).alias("run"),
-        F.substring_index(F.col("path"), "/", -1).alias("part_file"),
-        "line_no",
-        "value",
-    )
+# --- the whole job -----------------------------------------------------------------
 
 
-# --- the whole job -----------------------------------------------------------------
+def describe_run(lines: DataFrame, stopwords: DataFrame, **options: bool) -> str:
+    """Text that differs between runs whose input files, stop words or options do."""
+    files = hashlib.sha256("\n".join(sorted(lines.inputFiles())).encode()).hexdigest()
+    words = stopwords.agg(F.count("word"), F.sum(F.xxhash64("word").cast("decimal(38,0)"))).first()
+    return json.dumps({"files": files, "stop_words": [words[0], str(words[1])], **options}, sort_keys=True)
 
 
 def build_staged_index(
@@ -180,79 +154,77 @@ def build_staged_index(
     temp: str,
     output: str,
     resume: bool = False,
+    case_sensitive: bool = False,
+    single_file: bool = False,
 ) -> DataFrame:
     """Runs the three stages and returns the published index read back as ``word, entries``.
 
-    ``lines`` holds ``path, chunk, offset, line`` rows (see ``read_text_folder``
-    or the ``text_lines`` table); ``stopwords`` holds ``word`` and must already
-    be loaded, so a missing list fails before anything is written. Fails with
+    ``lines`` holds each line of the corpus once, as ``path, chunk, offset,
+    line``, and the chunks of a file do not overlap. ``stopwords`` holds
+    ``word`` and must already be loaded, so a missing list fails before
+    anything is written; with ``case_sensitive`` its entries keep their case, as
+    all words do. With ``single_file`` the output is one text file. Fails with
     :class:`OutputExistsError` if ``output`` exists, unless ``resume`` finds
-    that this very temp folder already published it.
+    that this very run published it.
     """
     run = StagedRun(temp, output)
+    described = describe_run(
+        lines, stopwords, case_sensitive=case_sensitive, single_file=single_file
+    )
+    earlier = read_marker(spark, run.description) if resume else None
+    if earlier is not None and earlier != described:
+        raise OtherRunError(f"{temp} holds a run with another input, stop list or options")
     if path_exists(spark, output):
-        if resume and read_marker(spark, run.published_marker) == output:
+        announced = (read_marker(spark, run.publishing) or "").split("\n") if earlier else []
+        if output in announced[1:] and not path_exists(spark, announced[0]):
             return text_sink.parse_index_text(text_sink.read_text_values(spark, output))
         raise OutputExistsError(output)
     if not resume:
         for stage in STAGES:
             require_new(spark, run.stage_dir(stage))
-    visible = visible_lines(lines)
+    if earlier is None:
+        write_marker(spark, run.description, described)
 
     counts_dir = run_stage(
         spark,
         run.stage_dir("line-counts"),
-        lambda out: text_sink.write_chunk_counts(count_lines_stage(visible), out),
+        lambda out: text_sink.write_chunk_counts(numbering.count_chunk_lines(lines), out),
         resume,
     )
-    postings_dir = run_stage(
+
+    def write_postings(out: str) -> None:
+        counts = read_chunk_counts(spark, counts_dir)
+        text_sink.write_postings(postings_stage(lines, stopwords, counts, case_sensitive), out)
+
+    postings_dir = run_stage(spark, run.stage_dir("postings"), write_postings, resume)
+    index_dir = run_stage(
         spark,
-        run.stage_dir("postings"),
-        lambda out: write_postings_stage(spark, visible, stopwords, counts_dir, out),
+        run.stage_dir("index"),
+        lambda out: text_sink.write_index(
+            minimized_index(read_saved_postings(spark, postings_dir)), out, single_file
+        ),
         resume,
     )
-
-    def write_index(out: str) -> None:
-        parsed = read_postings_lines(spark, postings_dir)
-        quarantine = f"{run.quarantine}/attempt-{uuid.uuid4().hex[:12]}"
-        quarantined_lines(parsed, postings_dir).write.mode("errorifexists").parquet(quarantine)
-        text_sink.write_index(minimized_index(parsed), out)
-
-    index_dir = run_stage(spark, run.stage_dir("index"), write_index, resume)
+    write_marker(spark, run.publishing, f"{index_dir}\n{output}", replace=True)
     rename(spark, index_dir, output)
-    write_marker(spark, run.published_marker, output)
     return text_sink.parse_index_text(text_sink.read_text_values(spark, output))
 
 
 def saved_chunk_counts(spark: SparkSession, lines: DataFrame, temp: str) -> DataFrame:
     """Runs stage 1 alone and returns the saved counts read back; fails if its folder exists."""
-    require_new(spark, f"{temp.rstrip('/')}/line-counts")
-    folder = run_stage(
-        spark,
-        f"{temp.rstrip('/')}/line-counts",
-        lambda out: text_sink.write_chunk_counts(count_lines_stage(visible_lines(lines)), out),
-        resume=False,
-    )
-    return read_chunk_counts(spark, folder)
+    stage = StagedRun(temp, "").stage_dir("line-counts")
+    require_new(spark, stage)
+    write = lambda out: text_sink.write_chunk_counts(numbering.count_chunk_lines(lines), out)
+    return read_chunk_counts(spark, run_stage(spark, stage, write, resume=False))
 
 
 def saved_postings(
     spark: SparkSession, lines: DataFrame, stopwords: DataFrame, temp: str
 ) -> DataFrame:
     """Runs stages 1 and 2 and returns the saved postings read back as ``word, file, lines``."""
-    require_new(spark, f"{temp.rstrip('/')}/postings")
-    visible = visible_lines(lines)
-    saved_chunk_counts(spark, lines, temp)
-    counts_dir = completed_attempt(spark, f"{temp.rstrip('/')}/line-counts")
-    folder = run_stage(
-        spark,
-        f"{temp.rstrip('/')}/postings",
-        lambda out: write_postings_stage(spark, visible, stopwords, counts_dir, out),
-        resume=False,
-    )
-    parts = postings_value_parts(F.col("value"))
-    return (
-        text_sink.read_text_values(spark, folder)
-        .where(parts["well_formed"])
-        .select(parts["word"].alias("word"), parts["file"].alias("file"), parts["lines"].alias("lines"))
-    )
+    stage = StagedRun(temp, "").stage_dir("postings")
+    require_new(spark, stage)
+    counts = saved_chunk_counts(spark, lines, temp)
+    write = lambda out: text_sink.write_postings(postings_stage(lines, stopwords, counts), out)
+    folder = run_stage(spark, stage, write, resume=False)
+    return read_saved_postings(spark, folder).drop("lines_text")

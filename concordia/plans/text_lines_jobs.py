@@ -15,6 +15,7 @@ from concordia.plans import corpus
 from concordia.session import new_work_path
 from concordia.sinks import table as table_sink
 from concordia.sinks import text as text_sink
+from concordia.sources import stopwords
 from concordia.sources.tables import read_table
 from concordia.sources.text_lines import clean_lines
 
@@ -159,7 +160,7 @@ STOPWORD_HITS_SQL = _sql(
 def stopword_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many occurrences each stop word removed, zeros included."""
     return tokens.stopword_hits(
-        corpus.occurrences(spark, tables_dir), corpus.stopwords(spark, tables_dir)
+        corpus.line_words(spark, tables_dir), corpus.stopwords(spark, tables_dir)
     )
 
 
@@ -259,11 +260,8 @@ FROM cs_post GROUP BY word
 
 def case_sensitive_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The index without lowercasing; a token is dropped only if a stop entry equals it exactly."""
-    exact = (
-        read_table(spark, tables_dir, "stop_lists")
-        .where(F.col("list_name") == F.lit(corpus.DEFAULT_STOP_LIST))
-        .select(F.col("entry").alias("word"))
-        .distinct()
+    exact = stopwords.load_stopwords(
+        read_table(spark, tables_dir, "stop_lists"), corpus.DEFAULT_STOP_LIST, case_sensitive=True
     )
     as_written = corpus.token_rows(spark, tables_dir).withColumnRenamed("token", "word")
     return postings.index_from_occurrences(tokens.remove_stopwords(as_written, exact))
@@ -308,7 +306,7 @@ WORD_COUNTS_SQL = _sql("SELECT word, count(*) AS n FROM occ GROUP BY word")
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of every indexed word over the whole corpus."""
-    return stats.word_counts(corpus.kept(spark, tables_dir))
+    return stats.word_counts(corpus.kept_words(spark, tables_dir))
 
 
 DOCUMENT_FREQUENCY_SQL = _sql(
@@ -319,7 +317,7 @@ DOCUMENT_FREQUENCY_SQL = _sql(
 
 def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per word: distinct file labels, paths and lines holding it, and its occurrences."""
-    return stats.document_frequency(corpus.kept(spark, tables_dir))
+    return stats.document_frequency(corpus.kept_words(spark, tables_dir))
 
 
 TOP_WORDS_SQL = _sql(
@@ -346,7 +344,7 @@ SELECT path, rank, word, n FROM r WHERE rank <= 5
 
 def top_words_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five most frequent words of every path."""
-    return stats.top_words_per_file(corpus.kept(spark, tables_dir), 5)
+    return stats.top_words_per_file(corpus.kept_words(spark, tables_dir), 5)
 
 
 LARGEST_INDEX_ENTRIES_SQL = _sql(
@@ -365,7 +363,7 @@ FROM sizes ORDER BY n_bytes DESC, word LIMIT 100
 
 def largest_index_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 words with the largest rendered index lines."""
-    return stats.largest_index_entries(sort_posting_lines(spark, tables_dir), 100)
+    return stats.largest_index_entries(corpus.kept(spark, tables_dir), 100)
 
 
 BASE_NAME_COLLISIONS_SQL = _sql(
@@ -376,7 +374,7 @@ BASE_NAME_COLLISIONS_SQL = _sql(
 
 def base_name_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Base names shared by several paths, whose postings the base-name index merges."""
-    return stats.base_name_collisions(corpus.lines(spark, tables_dir))
+    return stats.base_name_collisions(corpus.chunk_counts(spark, tables_dir))
 
 
 FILE_TERM_STATS_SQL = _sql(
@@ -415,7 +413,7 @@ def index_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.index_summary(
         corpus.chunk_counts(spark, tables_dir),
         corpus.flagged(spark, tables_dir),
-        postings.build_postings(corpus.kept(spark, tables_dir)),
+        corpus.kept_words(spark, tables_dir).select("word", "file").distinct(),
     )
 
 
@@ -424,9 +422,9 @@ def index_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_words_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A HyperLogLog++ estimate of each path's distinct indexed words."""
-    return sketches.approx_distinct_words_per_file(corpus.kept(spark, tables_dir))
+    return sketches.approx_distinct_words_per_file(corpus.kept_words(spark, tables_dir))
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """About the 100 most frequent indexed words, from a mergeable frequent-items sketch."""
-    return sketches.approx_top_words(corpus.kept(spark, tables_dir), 100)
+    return sketches.approx_top_words(corpus.kept_words(spark, tables_dir), 100)

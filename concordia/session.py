@@ -49,11 +49,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the entries directly inside ``folder`` (empty if it does not exist)."""
+    """Names of the entries of ``folder`` but hidden ones (empty if it does not exist)."""
     fs, hpath = _fs_and_path(spark, folder)
     if not fs.exists(hpath):
         return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(hpath))
+    names = (status.getPath().getName() for status in fs.listStatus(hpath))
+    return sorted(name for name in names if not name.startswith("."))
+
+
+def absolute_path(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and, if it was relative, the working folder."""
+    fs, hpath = _fs_and_path(spark, path)
+    return fs.makeQualified(hpath).toString()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -69,14 +76,23 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Creates a small marker file holding ``text``; fails if it already exists."""
-    fs, hpath = _fs_and_path(spark, path)
+def write_marker(spark: SparkSession, path: str, text: str, replace: bool = False) -> None:
+    """Creates a small marker file holding ``text``; fails if it exists, unless ``replace``.
+
+    The text is written under another name first and then renamed, so a marker
+    is never seen empty or cut short.
+    """
+    folder, _, name = path.rpartition("/")
+    pending = f"{folder}/.{name}-{uuid.uuid4().hex[:12]}"
+    fs, hpath = _fs_and_path(spark, pending)
     stream = fs.create(hpath, False)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
+    if replace and path_exists(spark, path):
+        fs.delete(_fs_and_path(spark, path)[1], False)
+    rename(spark, pending, path)
 
 
 def read_marker(spark: SparkSession, path: str) -> str | None:

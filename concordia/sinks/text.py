@@ -16,12 +16,9 @@ from concordia.functions.render import index_line, postings_line, render_lines
 def write_sorted_text(rows: DataFrame, path: str, single_file: bool = False) -> None:
     """Writes column ``value`` of ``rows`` ordered by column ``key`` as text files.
 
-    With ``single_file`` the sorted partitions are concatenated into one file
-    by ``coalesce(1)``, which keeps their order.
+    With ``single_file`` one task sorts and writes all rows.
     """
-    ordered = rows.orderBy("key")
-    if single_file:
-        ordered = ordered.coalesce(1)
+    ordered = rows.repartition(1).sortWithinPartitions("key") if single_file else rows.orderBy("key")
     ordered.select("value").write.mode("errorifexists").text(path)
 
 
@@ -59,8 +56,11 @@ def write_chunk_counts(counts: DataFrame, path: str, identity: str = "path") ->
 
 
 def read_text_values(spark: SparkSession, path: str) -> DataFrame:
-    """A written text folder read back: one row per line in ``value``."""
-    return spark.read.text(path)
+    """A written text folder read back: one row per line in ``value``.
+
+    Only LF ends a line, since a word may hold a CR.
+    """
+    return spark.read.option("lineSep", "\n").text(path)
 
 
 def parse_index_text(values: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from concordia.functions.parsing import postings_value_parts
 from concordia.operators.numbering import number_lines
-from concordia.sources.text_lines import read_text_folder, visible_lines
+from concordia.sources.text_lines import read_text_folder
 
 SAVED_KEY = ["run", "part_file", "line_no"]
 
@@ -68,8 +68,7 @@ def read_postings_folder(spark: SparkSession, folder: str) -> DataFrame:
     Line numbers are counted per file from 1 with the chunked numbering, so
     large part files are never read by one task.
     """
-    lines = visible_lines(read_text_folder(spark, folder))
-    numbered = number_lines(lines)
+    numbered = number_lines(read_text_folder(spark, folder), block=F.col("chunk"))
     return numbered.select(
         F.lit(folder).alias("run"),
         F.col("file").alias("part_file"),

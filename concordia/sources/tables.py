@@ -9,22 +9,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """``<tables_dir>/<name>.parquet`` as a DataFrame; filters and projections reach the scan."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
-
-TASKS_PER_CORE = 4
-
-
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Hash-partitions ``df`` on ``key`` when it has fewer partitions than the cluster has cores.
-
-    A table stored as one large row group is read by one task; spreading it
-    before heavy per-row work (splitting texts into lines and tokens) lets
-    every core take part. Document sizes are heavy-tailed, so it is cut into
-    ``TASKS_PER_CORE`` tasks per core to even out the load. Inputs that
-    already have enough partitions are left alone, so no extra shuffle is
-    added at scale.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores * TASKS_PER_CORE, key)

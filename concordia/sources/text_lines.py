@@ -7,10 +7,13 @@ chunk. A file's lines in order are its rows sorted by ``(chunk, offset)``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordia.functions.text import BYTE_ORDER_MARK, base_name, is_hidden, strip_leading_bom
+from concordia.session import absolute_path
 
 LINE_COLUMNS = ["path", "chunk", "offset", "line"]
 
@@ -30,25 +33,20 @@ def clean_lines(text_lines: DataFrame) -> DataFrame:
     """The lines of a corpus: ``file, path, chunk, offset, line``.
 
     Hidden paths are dropped, repeated deliveries kept once, and a U+FEFF at the
-    very start of a file's first line (its smallest offset) is removed. The
-    first offset of every path comes from a scan of two columns with map-side
-    partial aggregation; only lines starting with U+FEFF are joined against it,
-    and the result is joined to the lines on their own key, so no file's lines
-    are ever gathered in one task.
+    very start of a file's first line (its smallest offset) is removed. Only the
+    lines that start with U+FEFF are compared with the first offset of their
+    path; all others pass straight through.
     """
     visible = text_lines.where(~is_hidden(F.col("path")))
     lines = visible_lines(text_lines)
-    first_offsets = visible.groupBy("path").agg(F.min("offset").alias("offset"))
-    bom_starts = (
-        visible.where(F.col("line").startswith(BYTE_ORDER_MARK)).select("path", "offset").distinct()
-    )
-    bom_firsts = bom_starts.join(first_offsets, ["path", "offset"], "left_semi").withColumn(
-        "_bom", F.lit(True)
-    )
-    flagged = lines.join(bom_firsts, ["path", "offset"], "left")
-    line = F.when(F.col("_bom"), strip_leading_bom(F.col("line"))).otherwise(F.col("line"))
-    return flagged.select(
-        base_name(F.col("path")).alias("file"), "path", "chunk", "offset", line.alias("line")
+    marked = F.col("line").startswith(BYTE_ORDER_MARK)
+    first = visible.groupBy("path").agg(F.min("offset").alias("_first"))
+    line = F.when(F.col("offset") == F.col("_first"), strip_leading_bom(F.col("line")))
+    fixed = lines.where(marked).join(first, "path").withColumn("line", F.coalesce(line, "line"))
+    return (
+        lines.where(~marked)
+        .unionByName(fixed.drop("_first"))
+        .select(base_name(F.col("path")).alias("file"), *LINE_COLUMNS)
     )
 
 
@@ -57,6 +55,18 @@ def decode_file_uri(uri):
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
+def below_root(file: Column, root: str) -> Column:
+    """The part of a file's path below ``root``, the folder or glob that was read.
+
+    Both are compared folder by folder, since a glob's folders have other names.
+    """
+    parts = [part for part in re.sub(r"^[a-z][a-z0-9+.-]*:(//[^/]*)?", "", root).split("/") if part]
+    names = F.split(F.regexp_replace(file, r"^[a-z][a-z0-9+.-]*:(//[^/]*)?/*", ""), "/+")
+    # a root that is a file or a glob of files still leaves the file's own name
+    start = F.least(F.lit(len(parts)), F.size(names) - 1)
+    return F.array_join(F.slice(names, start + 1, F.size(names)), "/")
+
+
 def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     """Reads every file under ``path`` (globs, subfolders, .gz and .bz2 included) as lines.
 
@@ -64,13 +74,15 @@ def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     ``text_lines`` table: ``chunk`` is the byte offset of the input split and
     ``offset`` a position that increases with the line's place in its split.
     The id is projected straight on the scan, before any shuffle, and is only
-    ever compared within one ``(path, chunk)``. Names starting with '_' or '.'
-    are skipped by the reader. Line ends are LF, CR LF or a lone CR; a leading
+    ever compared within one ``(path, chunk)``. Files below ``path`` in folders
+    whose names start with '_' or '.' are left out, as are such files; the
+    names of ``path`` itself and of folders above it do not matter. Line ends are LF, CR LF or a lone CR; a leading
     UTF-8 byte-order mark is dropped by the reader.
     """
     raw = spark.read.option("recursiveFileLookup", "true").text(path)
-    return raw.select(
-        decode_file_uri(F.col("_metadata.file_path")).alias("path"),
+    file = decode_file_uri(F.col("_metadata.file_path"))
+    return raw.where(~is_hidden(below_root(file, absolute_path(spark, path)))).select(
+        file.alias("path"),
         F.col("_metadata.file_block_start").alias("chunk"),
         F.monotonically_increasing_id().alias("offset"),
         F.col("value").alias("line"),

@@ -10,7 +10,7 @@ from concordia.operators.numbering import number_lines
 from concordia.sinks import text as text_sink
 from concordia.sources.documents import split_text
 from concordia.sources.stopwords import read_stopword_file
-from concordia.sources.text_lines import read_text_folder, visible_lines
+from concordia.sources.text_lines import read_text_folder
 from tests.conftest import write_files
 
 CASES = {
@@ -102,8 +102,8 @@ def test_folder_input(spark, tmp_path, case):
     corpus.mkdir()
     write_files(str(corpus), spec["files"])
     stop = _stopwords(spark, tmp_path, spec["stopwords"])
-    lines = visible_lines(read_text_folder(spark, str(corpus)))
-    numbered = number_lines(lines, strip_bom=False)
+    lines = read_text_folder(spark, str(corpus))
+    numbered = number_lines(lines, F.col("chunk"), strip_bom=False)
     kept = tokens.remove_stopwords(tokens.lowercase_tokens(tokens.tokenize(numbered)), stop)
     sorted_postings, index = _index_and_postings(kept)
     got_index = _written(spark, tmp_path, "index", lambda out: text_sink.write_index(index, out))

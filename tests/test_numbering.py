@@ -27,7 +27,7 @@ def test_running_sum_with_a_hot_key_matches_brute_force(spark):
     rows = [("hot", i * 3, rng.randint(1, 9)) for i in range(3000)]
     rows += [(f"k{j}", c, rng.randint(1, 9)) for j in range(50) for c in rng.sample(range(1000), 5)]
     df = spark.createDataFrame(rows, "key string, o bigint, v bigint")
-    got = {(r.key, r.o): r.s for r in exclusive_running_sum(df, "key", "o", "v", "s", num_ranges=7).collect()}
+    got = {(r.key, r.o): r.s for r in exclusive_running_sum(df, "key", "o", "v", "s", width=7).collect()}
     expected = {}
     for key in {r[0] for r in rows}:
         total = 0
@@ -70,7 +70,7 @@ def test_split_invariance(spark, big_folder, split_bytes):
         spark.conf.set(key, split_bytes)
     try:
         lines = read_text_folder(spark, folder)
-        numbered = numbering.number_lines(lines, strip_bom=False)
+        numbered = numbering.number_lines(lines, F.col("chunk"), strip_bom=False)
         bad = numbered.where(F.col("line") != F.concat(F.lit("w"), F.col("line_no").cast("string"), F.lit(" common")))
         assert bad.count() == 0
         per_file = {r.file: r.n for r in numbered.groupBy("file").agg(F.count("*").alias("n")).collect()}
@@ -87,7 +87,7 @@ def test_folder_quirks(spark, tmp_path):
     lines = read_text_folder(spark, str(tmp_path))
     assert sorted({r.file for r in lines.select(F.substring_index("path", "/", -1).alias("file")).collect()}) == [
         "a.txt", "b.txt", "n.txt", "same.txt"]
-    numbered = numbering.number_lines(lines, strip_bom=False)
+    numbered = numbering.number_lines(lines, F.col("chunk"), strip_bom=False)
     kept = tokens.lowercase_tokens(tokens.tokenize(numbered))
     index = {r.word: r.entries for r in postings.index_from_occurrences(kept).collect()}
     assert index["w"] == "(a.txt,1),(b.txt,1),(n.txt,1),(same.txt,2,1)"
@@ -97,7 +97,7 @@ def test_invalid_utf8_is_replaced(spark, tmp_path):
     # Deliberately corrupted bytes, made up for the test: 0xFF is never valid UTF-8.
     (tmp_path / "bad.txt").write_bytes(b"A\xffB")
     lines = read_text_folder(spark, str(tmp_path))
-    kept = tokens.lowercase_tokens(tokens.tokenize(numbering.number_lines(lines, strip_bom=False)))
+    kept = tokens.lowercase_tokens(tokens.tokenize(numbering.number_lines(lines, F.col("chunk"), strip_bom=False)))
     assert [r.word for r in kept.collect()] == ["a\ufffdb"]
 
 

@@ -1,6 +1,7 @@
 """Physical plans: no Python in the hot path, pruned scans, pushed filters."""
 
 import os
+import re
 
 import pytest
 
@@ -39,16 +40,24 @@ def test_scans_are_pruned_and_filtered(spark, folder):
     assert stop_scans and all("EqualTo(list_name,en)" in line for line in stop_scans)
 
 
-def test_hot_file_numbering_uses_range_partitions(spark, folder):
-    import re
-
+def test_numbering_shuffles_the_text_once(spark, folder):
     plan = _plan(tl.number_lines(spark, folder))
-    assert "rangepartitioning(path" in plan
+    exchanges = [line for line in plan.split("\n") if " Exchange " in line]
+    assert exchanges and all("hashpartitioning(path" in line for line in exchanges)
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line]
+    assert sum("line#" in line for line in scans) == 1
     windows = re.findall(r"Window \[.*?\], \[([^\]]*)\], \[([^\]]*)\]", plan)
-    assert windows
     for keys, order in windows:
-        names = [k.strip().split("#")[0] for k in keys.split(",")]
-        if names == ["path"]:
-            # Only the running sum over per-range totals (one row per range) may
-            # be partitioned by path alone.
+        # Only the running sum over totals of ranges may be partitioned by path alone.
+        if [k.strip().split("#")[0] for k in keys.split(",")] == ["path"]:
             assert order.strip().startswith("_range"), order
+
+
+@pytest.mark.parametrize(
+    "job",
+    [tl.word_counts, tl.top_words, tl.top_words_per_file, tl.stopword_hits, tl.file_term_stats, tl.index_summary,
+     tl.approx_distinct_words_per_file, tl.approx_top_words, tl.document_frequency, lj.lookup_words,
+     lj.files_matching_all_words],
+)
+def test_counts_number_no_lines(spark, folder, job):
+    assert "dense_rank" not in _plan(job(spark, folder))
