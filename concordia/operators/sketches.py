@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 DISTINCT_RSD = 0.01
 # Items tracked by the frequent-items sketch: error about 3.5 / 16384 of all occurrences.
 TOP_ITEMS_TRACKED = 10_000
+# Groups of words whose sketches merge apart before they merge into one.
+SKETCH_GROUPS = 16
 
 
 def approx_distinct_words_per_file(kept: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -25,11 +27,14 @@ def approx_distinct_words_per_file(kept: DataFrame, rsd: float = DISTINCT_RSD) -
 def approx_top_words(kept: DataFrame, k: int = 100, tracked: int = TOP_ITEMS_TRACKED) -> DataFrame:
     """``word, est_n`` for about the ``k`` most frequent words, from a frequent-items sketch.
 
-    Every task summarises its words in a sketch of at most ``tracked`` items;
-    the sketches merge into one of the same size, so memory does not grow
-    with the corpus.
+    Every task summarises its words in a sketch of at most ``tracked`` items.
+    The sketches of all tasks merge in SKETCH_GROUPS tasks first and then into
+    one, so that no task merges more than a share of them.
     """
-    top = kept.agg(F.expr(f"approx_top_k(word, {int(k)}, {int(tracked)})").alias("top"))
-    return top.select(F.explode("top").alias("t")).select(
-        F.col("t.item").alias("word"), F.col("t.count").cast("long").alias("est_n")
+    group = F.pmod(F.xxhash64("word"), F.lit(SKETCH_GROUPS)).alias("_group")
+    partial = kept.select("word", group).groupBy("_group").agg(
+        F.expr(f"approx_top_k_accumulate(word, {int(tracked)})").alias("sketch")
     )
+    merged = partial.agg(F.expr(f"approx_top_k_combine(sketch, {int(tracked)})").alias("sketch"))
+    top = merged.select(F.explode(F.expr(f"approx_top_k_estimate(sketch, {int(k)})")).alias("t"))
+    return top.select(F.col("t.item").alias("word"), F.col("t.count").cast("long").alias("est_n"))

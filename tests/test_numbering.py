@@ -115,3 +115,25 @@ def test_clean_lines_strips_only_the_first_lines_bom(spark):
     df = spark.createDataFrame(rows, "path string, chunk bigint, offset bigint, line string")
     got = sorted((r.file, r.offset, r.line) for r in clean_lines(df).collect())
     assert got == [("x.txt", 5, "stripped"), ("x.txt", 40, "\ufeffkept")]
+
+
+def test_numbers_follow_offsets_not_chunks(spark):
+    rows = [("/f", 0, 40, "b"), ("/f", 8192, 10, "a"), ("/f", 0, 3 << 20, "c"), ("/g", 5, 7, "a")]
+    df = spark.createDataFrame(rows, "path string, chunk bigint, offset bigint, line string")
+    key = "spark.sql.exchange.reuse"
+    spark.conf.set(key, "false")
+    try:
+        got = sorted((r.path, r.line_no, r.line) for r in numbering.number_lines(df).collect())
+    finally:
+        spark.conf.unset(key)
+    assert got == [("/f", 1, "a"), ("/f", 2, "b"), ("/f", 3, "c"), ("/g", 1, "a")]
+    with pytest.raises(ValueError, match="/f"):
+        numbering.require_disjoint_chunks(df)
+    numbering.require_disjoint_chunks(df.where("chunk = 0 or path = '/g'"))
+
+
+def test_missing_chunk_count_fails(spark):
+    lines = spark.createDataFrame([("/f", 0, 1, "a"), ("/f", 9, 9, "b")], "path string, chunk bigint, offset bigint, line string")
+    offsets = spark.createDataFrame([("/f", 0, 0)], "path string, chunk bigint, line_offset bigint")
+    with pytest.raises(Exception, match="no line count for chunk 9"):
+        numbering.number_from_counts(lines, offsets).collect()
