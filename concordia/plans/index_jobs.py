@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from concordia.operators import numbering
-from concordia.plans import corpus
+from concordia.plans import cli, corpus
 from concordia.plans import staged_index as staged
-from concordia.plans.text_lines_jobs import TEXT_LINES_VIEWS
+from concordia.plans.text_lines_jobs import CASE_SENSITIVE_INDEX_SQL, TEXT_LINES_VIEWS
 from concordia.session import new_work_path
+from concordia.sources.text_lines import read_text_folder
 
 LINE_REBUILD_SQL = TEXT_LINES_VIEWS + "SELECT path, chunk, count(*) AS n_lines FROM vis GROUP BY path, chunk"
 
@@ -53,3 +55,22 @@ def inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
         temp=f"{base}/temp",
         output=f"{base}/output",
     )
+
+
+INDEX_COMMAND_OPTIONS_SQL = (
+    "SELECT row_number() OVER (ORDER BY word) AS line_no, word || chr(9) || entries AS value "
+    f"FROM ({CASE_SENSITIVE_INDEX_SQL})"
+)
+
+
+def index_command_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The one sorted file that the index command writes when words keep their case."""
+    base = new_work_path(spark, "index-command")
+    tables = tables_dir.rstrip("/")
+    paths = [f"{tables}/text_lines.parquet", f"{base}/temp", f"{base}/output", f"{tables}/stop_lists.parquet#en"]
+    if cli.main([*paths, "--case-sensitive", "--single-file"], spark=spark):
+        raise RuntimeError("the index command failed")
+    written = read_text_folder(spark, f"{base}/output", line_sep="\n")
+    return numbering.number_lines(written, F.col("chunk"), strip_bom=False).select(
+        "line_no", F.col("line").alias("value")
+    )

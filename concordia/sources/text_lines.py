@@ -67,7 +67,7 @@ def below_root(file: Column, root: str) -> Column:
     return F.array_join(F.slice(names, start + 1, F.size(names)), "/")
 
 
-def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
+def read_text_folder(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """Reads every file under ``path`` (globs, subfolders, .gz and .bz2 included) as lines.
 
     Returns ``path, chunk, offset, line, read_at`` in the shape of the
@@ -76,10 +76,11 @@ def read_text_folder(spark: SparkSession, path: str) -> DataFrame:
     The id is projected straight on the scan, before any shuffle, and is only
     ever compared within one ``(path, chunk)``. Files below ``path`` in folders
     whose names start with '_' or '.' are left out, as are such files; the
-    names of ``path`` itself and of folders above it do not matter. Line ends are LF, CR LF or a lone CR; a leading
+    names of ``path`` itself and of folders above it do not matter. Line ends are LF, CR LF or a lone CR,
+    or ``line_sep`` alone if given; a leading
     UTF-8 byte-order mark is dropped by the reader.
     """
-    raw = spark.read.option("recursiveFileLookup", "true").text(path)
+    raw = spark.read.option("recursiveFileLookup", "true").text(path, lineSep=line_sep)
     file = decode_file_uri(F.col("_metadata.file_path"))
     return raw.where(~is_hidden(below_root(file, absolute_path(spark, path)))).select(
         file.alias("path"),
