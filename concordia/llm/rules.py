@@ -5,8 +5,10 @@ The others compare how a text's characters divide into classes, and how often it
 uses its language's commonest words, with the same figures over the whole
 corpus. The measure is the Jensen-Shannon distance, 0 for equal distributions
 and 1 for disjoint ones. A text passes if it is close to any one language.
-Short texts stray by chance, so a least length guards the comparison, and texts
-in a language without a reference are not compared either.
+How far a text can be from the common words depends on their share of the language,
+so that limit is set by the distance of a text that has none of them. Short texts
+stray by chance, so a least length guards the comparison, and texts in a language
+without a reference are not compared either.
 
 Words are runs of characters other than ASCII white space. Null and empty texts
 have none and fail. With no labelled language the base rules decide alone.
@@ -41,7 +43,10 @@ COMMON_WORDS = 12
 MAX_LANGUAGES = 16
 MIN_COMPARED_WORDS = 50
 MAX_CLASS_DISTANCE = 0.3
-MAX_WORD_DISTANCE = 0.5
+#: As a share of the distance that a text without any of the common words has.
+MAX_WORD_DISTANCE = 0.85
+#: Where a text would have fewer common words than this, all may be missing by chance.
+MIN_EXPECTED_WORDS = 5
 
 
 class Reference(NamedTuple):
@@ -197,6 +202,14 @@ def js_distance(counts: Column, shares: list[float]) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(gaps, F.lit(fixed / 2), lambda a, b: a + b)))
 
 
+def absent_distance(shares: list[float]) -> float:
+    """Jensen-Shannon distance from ``shares`` of a text that only has the last item, the rest."""
+    rest = shares[-1]
+    both = (1 + rest) * math.log2((1 + rest) / 2)
+    own = rest * math.log2(rest) if rest > 0 else 0.0
+    return math.sqrt(max(0.0, (1 - rest + own - both) / 2))
+
+
 def judge(docs: DataFrame) -> DataFrame:
     """The measures of ``doc_id, text, lang`` rows, ``base_failed`` and ``kept``.
 
@@ -221,8 +234,11 @@ def judge(docs: DataFrame) -> DataFrame:
     def near(reference: Reference) -> Column:
         own = [F.get("common_counts", F.lit(listed.index(word))) for word in reference.words]
         rest = F.col("n_words").cast("int") - sum(own, F.lit(0))
+        limit = MAX_WORD_DISTANCE * absent_distance(reference.word_shares)
+        expected = F.col("n_words") * (1 - reference.word_shares[-1])
         return (js_distance(F.col("classes"), reference.classes) <= MAX_CLASS_DISTANCE) & (
-            js_distance(F.array(*own, rest), reference.word_shares) <= MAX_WORD_DISTANCE
+            (expected < MIN_EXPECTED_WORDS)
+            | (js_distance(F.array(*own, rest), reference.word_shares) <= limit)
         )
 
     passed = (F.col("n_words") < MIN_COMPARED_WORDS) | ~F.coalesce(
