@@ -4,11 +4,11 @@ Base rules reject texts that have hardly any words or mostly repeat themselves.
 The others compare how a text's characters divide into classes, and how often it
 uses its language's commonest words, with the same figures over the whole
 corpus. The measure is the Jensen-Shannon distance, 0 for equal distributions
-and 1 for disjoint ones. A text passes if it is close to any one language.
+and 1 for disjoint ones. Every language in the corpus has such figures, and a text
+passes if it is close to any one of them.
 How far a text can be from the common words depends on their share of the language,
 so that limit is set by the distance of a text that has none of them. Short texts
-stray by chance, so a least length guards the comparison, and texts in a language
-without a reference are not compared either.
+stray by chance, so a least length guards the comparison.
 
 Words are runs of characters other than ASCII white space. Null and empty texts
 have none and fail. With no labelled language the base rules decide alone.
@@ -16,9 +16,6 @@ have none and fail. With no labelled language the base rules decide alone.
 
 from __future__ import annotations
 
-import math
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,7 +37,6 @@ CLASSES = {
     "mark": r"[.,;:!?'\"()\[\]/_-]+",
 }
 COMMON_WORDS = 12
-MAX_LANGUAGES = 16
 MIN_COMPARED_WORDS = 50
 MAX_CLASS_DISTANCE = 0.3
 #: As a share of the distance that a text without any of the common words has.
@@ -49,15 +45,6 @@ MAX_WORD_DISTANCE = 0.85
 MIN_EXPECTED_WORDS = 5
 
 
-class Reference(NamedTuple):
-    """A language's shares of CLASSES and of the rest, and of its common words and the rest."""
-
-    lang: str
-    classes: list[float]
-    words: list[str]
-    word_shares: list[float]
-
-
 def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, SPACES), "")
 
@@ -140,14 +127,16 @@ def with_measures(docs: DataFrame) -> DataFrame:
     ).drop("_lines")
 
 
-def common_words(docs: DataFrame) -> dict[str, dict[str, float]]:
-    """The COMMON_WORDS most frequent words of each language, and their shares of all its words.
+def common_words(docs: DataFrame) -> DataFrame:
+    """``lang, words, word_shares``: each language's most frequent words, COMMON_WORDS at most.
 
-    Counted over all of ``docs`` by a frequent-items sketch per language, which
-    has a fixed size and merges before the shuffle. Takes the MAX_LANGUAGES
-    languages with the most words.
+    ``word_shares`` has their shares of all the language's words, and last that of
+    the rest. Counted over all of ``docs`` by a frequent-items sketch per language,
+    which has a fixed size and merges before the shuffle.
     """
-    tops = (
+    letters = F.filter("top", lambda t: t["item"].rlike(r"^[\p{L}\p{M}]+$"))
+    shares = F.transform("common", lambda t: t["count"] / F.col("n"))
+    return (
         docs.where(F.col("lang").isNotNull())
         .select("lang", F.explode(words_of(F.col("text"))).alias("word"))
         .groupBy("lang")
@@ -155,59 +144,73 @@ def common_words(docs: DataFrame) -> dict[str, dict[str, float]]:
             F.count(F.lit(1)).alias("n"),
             F.expr(f"approx_top_k(word, {4 * COMMON_WORDS}, 2048)").alias("top"),
         )
-        .orderBy(F.desc("n"), "lang")
-        .limit(MAX_LANGUAGES)
-        .collect()
+        .withColumn("common", F.slice(letters, 1, COMMON_WORDS))
+        .select(
+            "lang",
+            F.transform("common", lambda t: t["item"]).alias("words"),
+            F.concat(shares, F.array(F.greatest(F.lit(0.0), 1 - total(shares)))).alias("word_shares"),
+        )
     )
-    return {
-        r.lang: dict([(t["item"], t["count"] / r.n) for t in r.top if t["item"].isalpha()][:COMMON_WORDS])
-        for r in tops
-    }
 
 
-def learn_references(measured: DataFrame, common: dict[str, dict[str, float]]) -> list[Reference]:
-    """The references of the languages in ``common``, with classes summed over all documents."""
+def learn_references(measured: DataFrame, common: DataFrame) -> DataFrame:
+    """One row with ``references``, an array of every language's figures.
+
+    Beside those of ``common`` they are the shares of the character classes, summed
+    over all the language's documents, and the limit for the distance of words.
+    """
     sums = [F.sum(F.get("classes", F.lit(i))) for i in range(len(CLASSES) + 1)]
-    rows = (
-        measured.where(F.col("lang").isin(list(common)))
+    classes = (
+        measured.where(F.col("lang").isNotNull())
         .groupBy("lang")
-        .agg(F.array(*sums).alias("classes"))
-        .orderBy("lang")
-        .collect()
+        .agg(F.array(*sums).alias("sums"))
+        .select("lang", shares_of(F.col("sums")).alias("class_shares"))
     )
-    return [
-        Reference(
-            row.lang,
-            [n / sum(row.classes) for n in row.classes],
-            list(common[row.lang]),
-            [*common[row.lang].values(), max(0.0, 1 - sum(common[row.lang].values()))],
-        )
-        for row in rows
-    ]
+    none = F.concat(F.transform("words", lambda _: F.lit(0.0)), F.array(F.lit(1.0)))
+    limit = MAX_WORD_DISTANCE * js_distance(none, F.col("word_shares"))
+    figures = F.struct(*common.columns, "class_shares", "word_limit")
+    return (
+        common.join(classes, "lang")
+        .withColumn("word_limit", limit)
+        .agg(F.array_sort(F.collect_list(figures)).alias("references"))
+    )
+
+
+def total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda a, b: a + b)
+
 
+def shares_of(counts: Column) -> Column:
+    """Counts as shares of their sum; all 0 if there is nothing."""
+    return F.transform(counts, lambda n: n / F.greatest(total(counts), F.lit(1.0)))
 
-def js_distance(counts: Column, shares: list[float]) -> Column:
-    """Jensen-Shannon distance between a non-empty array of counts and fixed shares."""
+
+def js_distance(p: Column, q: Column) -> Column:
+    """Jensen-Shannon distance between two arrays of shares."""
 
     def spread(x: Column) -> Column:
         return F.when(x > 0, x * F.log2(x)).otherwise(0.0)
 
-    total = F.aggregate(counts, F.lit(0), lambda a, b: a + b)
-    fixed = sum(s * math.log2(s) for s in shares if s > 0)
-    gaps = F.zip_with(
-        F.transform(counts, lambda n: n / total),
-        F.array(*map(F.lit, shares)),
-        lambda p, q: spread(p) / 2 - spread((p + q) / 2),
-    )
-    return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(gaps, F.lit(fixed / 2), lambda a, b: a + b)))
+    gaps = F.zip_with(p, q, lambda a, b: (spread(a) + spread(b)) / 2 - spread((a + b) / 2))
+    return F.sqrt(F.greatest(F.lit(0.0), total(gaps)))
+
 
+def is_near(reference: Column) -> Column:
+    """Whether a measured text's classes and common words are close to a reference.
 
-def absent_distance(shares: list[float]) -> float:
-    """Jensen-Shannon distance from ``shares`` of a text that only has the last item, the rest."""
-    rest = shares[-1]
-    both = (1 + rest) * math.log2((1 + rest) / 2)
-    own = rest * math.log2(rest) if rest > 0 else 0.0
-    return math.sqrt(max(0.0, (1 - rest + own - both) / 2))
+    Where a text is too short for a language's common words to be expected in it, they
+    cannot tell it from others, so only texts that may be in that language pass without.
+    """
+    n_words = F.col("n_words")
+    found = F.transform(
+        reference["words"], lambda w: F.coalesce(F.col("common_counts")[w], F.lit(0)) / n_words
+    )
+    words = F.concat(found, F.array(1 - total(found)))
+    expected = n_words * (1 - F.element_at(reference["word_shares"], -1))
+    own = F.coalesce(reference["lang"] == F.col("lang"), F.lit(True))
+    return (js_distance(F.col("class_shares"), reference["class_shares"]) <= MAX_CLASS_DISTANCE) & F.when(
+        expected < MIN_EXPECTED_WORDS, own
+    ).otherwise(js_distance(words, reference["word_shares"]) <= reference["word_limit"])
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -216,40 +219,32 @@ def judge(docs: DataFrame) -> DataFrame:
     Texts are read twice: once for the common words, once for all measures,
     which are written so that the references and verdicts need no text.
     """
-    common = common_words(docs)
-    listed = sorted({word for words in common.values() for word in words})
-    counts = F.transform(
-        F.array(*map(F.lit, listed)).cast("array<string>"),
-        lambda w: F.size("_common") - F.size(F.array_remove("_common", w)),
-    )
+    common = saved(common_words(docs), "common_words")
+    listed = [r.word for r in common.select(F.explode("words").alias("word")).distinct().collect()]
+    found = F.array_distinct("_common")
+    counts = F.transform(found, lambda w: F.size("_common") - F.size(F.array_remove("_common", w)))
     measured = saved(
         with_measures(docs.select("doc_id", "text", "lang"))
         .withColumn("_common", F.filter("words", lambda w: w.isin(listed)))
-        .withColumn("common_counts", counts)
+        .withColumn("common_counts", F.map_from_arrays(found, counts))
         .drop("text", "words", "_common"),
         "measures",
     )
-    references = learn_references(measured, common)
-
-    def near(reference: Reference) -> Column:
-        own = [F.get("common_counts", F.lit(listed.index(word))) for word in reference.words]
-        rest = F.col("n_words").cast("int") - sum(own, F.lit(0))
-        limit = MAX_WORD_DISTANCE * absent_distance(reference.word_shares)
-        expected = F.col("n_words") * (1 - reference.word_shares[-1])
-        return (js_distance(F.col("classes"), reference.classes) <= MAX_CLASS_DISTANCE) & (
-            (expected < MIN_EXPECTED_WORDS)
-            | (js_distance(F.array(*own, rest), reference.word_shares) <= limit)
-        )
-
-    passed = (F.col("n_words") < MIN_COMPARED_WORDS) | ~F.coalesce(
-        F.col("lang").isin([r.lang for r in references]), F.lit(bool(references))
-    )
-    for reference in references:
-        passed = passed | near(reference)
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
-    return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & passed)
+    # a text's own language comes first, as the search ends at the first that is near
+    near = F.exists("references", lambda r: (r["lang"] == F.col("lang")) & is_near(r)) | F.exists(
+        "references", is_near
+    )
+    passed = (F.col("n_words") < MIN_COMPARED_WORDS) | (F.size("references") == 0) | near
+    return (
+        measured.crossJoin(F.broadcast(learn_references(measured, common)))
+        .withColumn("class_shares", shares_of(F.col("classes")))
+        .withColumn("base_failed", failed)
+        .withColumn("kept", ~F.col("base_failed") & F.coalesce(passed, F.lit(False)))
+        .drop("references", "class_shares")
+    )
 
 
 def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
