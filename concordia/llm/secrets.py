@@ -2,10 +2,10 @@
 
 Three kinds are recognised by their form: values assigned to a telling name,
 cloud access keys and long hexadecimal strings. What has no known form is found
-by how random it looks: a window slides over every long string with a digit,
-and its Shannon entropy is kept up to date from the counts of the characters
-that enter and leave. A string is a secret if any window reaches the limit of
-the string's character class, unless the allow-list knows its form.
+by how random it looks: a window slides over every long string, and its Shannon entropy is kept up to date from the counts of the characters that
+enter and leave. A string is a secret if any window reaches the limit of
+the string's character class, unless the allow-list knows its form. Letters of
+one case alone are taken for words, whose entropy is as high.
 
 Positions are in code points, ends exclusive. A null text counts as empty and
 has no spans. Rows are neither added nor dropped.
@@ -34,17 +34,25 @@ FORMS = (
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
 WINDOW = 20
-CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
-#: Bits per character from which a window looks random, for each class of strings.
-HEX_BITS = 3.0
-MIXED_BITS = 3.8
+CANDIDATE = rf"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{{{WINDOW},}}"
+#: Bits per character from which a window looks random, for each class of strings; the
+#: first class that fits counts. 99 % of random windows over the class's characters reach
+#: it: 16 for hexadecimal digits, 32 for one case with digits, 52 letters, and 64 for all.
+CLASS_BITS = (
+    (r"^[0-9a-fA-F]+$", 2.88),
+    (r"^([0-9a-z+/_=-]+|[0-9A-Z+/_=-]+)$", 3.34),
+    (r"^[A-Za-z+/_=-]+$", 3.58),
+)
+MIXED_BITS = 3.64
+#: A word, words joined by capitals, or a number; words of three letters can end in a short number.
+WORD = r"(?:(?:[A-Za-z]?[a-z]++(?:[A-Z][a-z]++)*+|[A-Z]++)(?:(?<=[A-Za-z]{3})[0-9]{1,4})?|[0-9]++)"
 #: Forms of harmless strings: UUIDs, dates and times, plain numbers, words joined with
 #: numbers, and examples from manuals.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T_-].*)?$",
     r"^[0-9+/_=-]+$",
-    r"^([A-Za-z]?[a-z]+|[A-Z]+|[0-9]+)([+/_=-]+([A-Za-z]?[a-z]+|[A-Z]+|[0-9]+))*$",
+    rf"^[+/_=-]*+(?:{WORD}(?:[+/_=-]++|$))*+$",
     r"(?i)example|sample|dummy|changeme|placeholder",
 )
 MASK = "[SECRET]"
@@ -123,7 +131,7 @@ def peak_entropy(value: Column) -> Column:
 
 def looks_random(value: Column) -> Column:
     """Whether a string's entropy reaches the limit of its class and no allowed form fits it."""
-    limit = F.when(value.rlike("^[0-9a-fA-F]+$"), HEX_BITS).otherwise(MIXED_BITS)
+    limit = F.coalesce(*(F.when(value.rlike(form), bits) for form, bits in CLASS_BITS), F.lit(MIXED_BITS))
     allowed = F.lit(False)
     for form in ALLOWED:
         allowed = allowed | value.rlike(form)
