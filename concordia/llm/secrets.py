@@ -138,28 +138,48 @@ def looks_random(value: Column) -> Column:
     return ~allowed & (peak_entropy(value) >= limit)
 
 
+def blanked(text: Column, spans: str) -> Column:
+    """The text with spaces in place of its spans, which are in order of start."""
+
+    def blank(state: Column, span: Column) -> Column:
+        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
+        width = span["end"] - F.greatest(state["at"], span["start"])
+        return F.struct(
+            F.concat(state["text"], gap, F.repeat(F.lit(" "), width)).alias("text"),
+            F.greatest(state["at"], span["end"]).alias("at"),
+        )
+
+    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
+    rest = F.aggregate(
+        spans,
+        start,
+        blank,
+        lambda state: F.concat(state["text"], F.substring(text, state["at"] + 1, F.length(text))),
+    )
+    return F.when(F.size(spans) > 0, rest).otherwise(text)
+
+
 def with_secrets(docs: DataFrame) -> DataFrame:
     """Adds ``base_spans``, found by form, and ``secret_spans``, which has the random strings too.
 
-    Both are in order of start and rank. A random string is added only where no
-    span found by form overlaps it.
+    Both are in order of start and rank. Random strings are looked for in what the
+    spans found by form leave, so a secret that is joined to one is found as well.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     formed = F.array_sort(
         F.concat(*(match_spans(text, k, i, p, g, n) for i, (k, p, g, n) in enumerate(FORMS)))
     )
-    candidates = match_spans(text, "random", len(FORMS), CANDIDATE, 0, WINDOW)
+    left = F.col("_left")
+    candidates = match_spans(left, "random", len(FORMS), CANDIDATE, 0, WINDOW)
 
-    def is_new(span: Column) -> Column:
-        apart = F.forall(
-            "base_spans", lambda b: (b["end"] <= span["start"]) | (b["start"] >= span["end"])
-        )
-        value = F.substring(text, span["start"] + 1, span["end"] - span["start"])
-        return apart & looks_random(value)
+    def is_random(span: Column) -> Column:
+        return looks_random(F.substring(left, span["start"] + 1, span["end"] - span["start"]))
 
-    return docs.withColumn("base_spans", formed).withColumn(
-        "secret_spans",
-        F.array_sort(F.concat("base_spans", F.filter(candidates, is_new))),
+    return (
+        docs.withColumn("base_spans", formed)
+        .withColumn("_left", blanked(text, "base_spans"))
+        .withColumn("secret_spans", F.array_sort(F.concat("base_spans", F.filter(candidates, is_random))))
+        .drop("_left")
     )
 
 
