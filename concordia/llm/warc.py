@@ -47,27 +47,27 @@ def assign_types(records: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> Data
 
     ``records`` has ``record_id, uri, payload`` (binary). Among equal payloads
     of at least ``min_bytes`` bytes the largest id is the response. Only digests
-    are grouped; the payloads are then moved once, by record id.
+    are grouped; the payloads are then moved once, by record id and digest, since an
+id can occur with different payloads.
     """
     records = records.withColumn("payload", F.coalesce("payload", F.lit(b"")))
-    digests = records.select(
-        "record_id", F.octet_length("payload").alias("size"), F.sha1("payload").alias("sha1")
-    )
+    records = records.withColumn("sha1", F.sha1("payload"))
+    digests = records.select("record_id", F.octet_length("payload").alias("size"), "sha1")
     responses = digests.groupBy("sha1").agg(F.max("record_id").alias("response_id"))
     revisits = (
         digests.where(F.col("size") >= min_bytes)
         .join(responses, "sha1")
         .where(F.col("record_id") != F.col("response_id"))
-        .select("record_id", F.col("response_id").alias("refers_to"))
+        .select("record_id", "sha1", F.col("response_id").alias("refers_to"))
     )
-    return records.join(revisits.distinct(), "record_id", "left").select(
+    return records.join(revisits.distinct(), ["record_id", "sha1"], "left").select(
         "record_id",
         "uri",
         "payload",
         F.when(F.col("refers_to").isNull(), "response").otherwise("revisit").alias("record_type"),
         "refers_to",
         F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.unhex(F.sha1("payload")).alias("sha1"),
+        F.unhex("sha1").alias("sha1"),
     )
 
 

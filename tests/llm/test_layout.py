@@ -95,6 +95,15 @@ def test_archives_restore_payloads(spark):
     assert warc.read_archives(empty).count() == 0
 
 
+def test_repeated_record_ids_keep_every_payload(spark):
+    rows = [(1, "u", b"shared"), (1, "u", b"own"), (2, "u", b"shared")]
+    typed = warc.assign_types(spark.createDataFrame(rows, "record_id long, uri string, payload binary"))
+    found = {(r.record_id, bytes(r.payload), r.record_type, r.refers_to) for r in typed.collect()}
+    assert found == {
+        (1, b"shared", "revisit", 2), (1, b"own", "response", None), (2, b"shared", "response", None)
+    }
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     with open(f"{TOKENIZERS}/piece_bpe_32k.model", "rb") as file:
