@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concordia.operators import postings, tokens
+from concordia.operators import postings, revisions, tokens
 from concordia.operators.numbering import chunk_line_offsets, number_positioned
 from concordia.plans import corpus
 from concordia.plans.text_lines_jobs import duckdb_word
@@ -54,7 +54,7 @@ LATEST_DOC_TEXT_LINES_VIEWS = DOC_TEXT_LINES_TEMPLATE.format(
 )
 
 
-def _index_sql(lines_cte: str, label: str) -> str:
+def index_sql(lines_cte: str, label: str) -> str:
     """DuckDB CTEs tokenizing ``lines_cte`` and rendering the index keyed by ``label``."""
     word = duckdb_word("token")
     return rf"""
@@ -98,7 +98,7 @@ def split_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 INVERTED_INDEX_FROM_TABLE_SQL = (
-    DOC_TEXT_LINES_VIEWS + _index_sql("dl", "file") + "SELECT word, entries FROM idx"
+    DOC_TEXT_LINES_VIEWS + index_sql("dl", "file") + "SELECT word, entries FROM idx"
 )
 
 
@@ -111,7 +111,7 @@ def inverted_index_from_table(spark: SparkSession, tables_dir: str) -> DataFrame
 
 INDEX_LATEST_REVISIONS_SQL = (
     LATEST_DOC_TEXT_LINES_VIEWS
-    + _index_sql("dl", "path")
+    + index_sql("dl", "path")
     + "SELECT word, label AS path, lines FROM post"
 )
 
@@ -124,6 +124,30 @@ def index_latest_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return postings.sort_posting_lines(kept, label="path")
 
 
+INDEX_REVISION_CHANGES_SQL = (
+    DOC_TEXT_LINES_VIEWS
+    + index_sql("dl", "doc_id")
+    + """,
+ordered AS (
+  SELECT doc_id, path, lag(doc_id) OVER (PARTITION BY path ORDER BY revision, modified_at, doc_id) AS before
+  FROM doc_texts
+),
+sides AS (
+  SELECT doc_id, path, word, [] AS old_lines, lines AS new_lines FROM ordered JOIN post ON label = doc_id
+  UNION ALL
+  SELECT doc_id, path, word, lines, [] FROM ordered JOIN post ON label = before
+)
+SELECT doc_id, path, word, max(old_lines) AS old_lines, max(new_lines) AS new_lines
+FROM sides GROUP BY doc_id, path, word HAVING max(old_lines) <> max(new_lines)
+"""
+)
+
+
+def index_revision_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each stored revision changes in the index, compared with the one before it."""
+    return revisions.revision_changes(read_table(spark, tables_dir, "doc_texts"), corpus.stopwords(spark, tables_dir))
+
+
 # DuckDB: the shared documents table seen as files.
 DOCUMENTS_VIEWS = r"""
 WITH arr AS (
@@ -142,7 +166,7 @@ stop AS (SELECT DISTINCT lower(w) AS word FROM unnest(
   ['The', 'AND', 'of', 'to', 'is', 'le', 'la', 'de', 'der', 'und', 'el', 'don''t']) t(w))
 """
 
-INDEX_DOCUMENTS_SQL = DOCUMENTS_VIEWS + _index_sql("d_lines", "file") + "SELECT word, entries FROM idx"
+INDEX_DOCUMENTS_SQL = DOCUMENTS_VIEWS + index_sql("d_lines", "file") + "SELECT word, entries FROM idx"
 
 
 def index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,7 +178,7 @@ def index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 INDEX_DOCUMENT_SOURCES_SQL = (
-    DOCUMENTS_VIEWS + _index_sql("s_lines", "file") + "SELECT word, entries FROM idx"
+    DOCUMENTS_VIEWS + index_sql("s_lines", "file") + "SELECT word, entries FROM idx"
 )
 
 
