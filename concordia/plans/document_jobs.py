@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concordia.operators import postings, revisions, tokens
+from concordia.operators import passages, postings, revisions, tokens
 from concordia.operators.numbering import chunk_line_offsets, number_positioned
 from concordia.plans import corpus
 from concordia.plans.text_lines_jobs import duckdb_word
@@ -206,3 +206,9 @@ def index_document_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = number_positioned(pieces, offsets, identity="file")
     stop = stopwords_from_entries(spark, DOCUMENTS_STOP_ENTRIES)
     return postings.index_from_occurrences(_doc_index(lines, stop, "file"))
+
+
+def shared_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The passages of 20 or more words that each document shares with an earlier one."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text").repartition("doc_id")
+    return passages.shared_passages(documents)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concordia.operators import numbering
+from concordia.operators import blocks, numbering
 from concordia.plans import cli, corpus
 from concordia.plans import staged_index as staged
 from concordia.plans.text_lines_jobs import CASE_SENSITIVE_INDEX_SQL, TEXT_LINES_VIEWS
 from concordia.session import new_work_path
+from concordia.sinks import blocks as block_sink
 from concordia.sources.text_lines import read_text_folder
 
 LINE_REBUILD_SQL = TEXT_LINES_VIEWS + "SELECT path, chunk, count(*) AS n_lines FROM vis GROUP BY path, chunk"
@@ -74,3 +75,30 @@ def index_command_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     return numbering.number_lines(written, F.col("chunk"), strip_bom=False).select(
         "line_no", F.col("line").alias("value")
     )
+
+
+WRITE_INDEX_BLOCKS_SQL = TEXT_LINES_VIEWS + """,
+placed AS (
+  SELECT word, file, line_no, (row_number() OVER (PARTITION BY word ORDER BY file, line_no) - 1) // 128 AS block
+  FROM occ
+),
+gapped AS (
+  SELECT *, line_no - coalesce(lag(line_no) OVER (PARTITION BY word, block, file ORDER BY line_no), 0) AS gap
+  FROM placed
+),
+files AS (
+  SELECT word, block, file, count(*) AS n, min(line_no) AS first_line, list(gap ORDER BY line_no, gap DESC) AS gaps
+  FROM gapped GROUP BY word, block, file
+)
+SELECT word, block, sum(n)::BIGINT AS n, min(file) AS first_file, arg_min(first_line, file) AS first_line,
+       list({'file': file, 'gaps': gaps} ORDER BY file) AS postings
+FROM files GROUP BY word, block
+"""
+
+
+def write_index_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The index saved in blocks of 128 line numbers, read back."""
+    base = new_work_path(spark, "index-blocks")
+    blocks.place_in_order(corpus.kept(spark, tables_dir)).write.parquet(f"{base}/ordered")
+    block_sink.write_index_blocks(blocks.posting_blocks(spark.read.parquet(f"{base}/ordered")), f"{base}/blocks")
+    return block_sink.read_index_blocks(spark, f"{base}/blocks")
