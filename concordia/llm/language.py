@@ -27,12 +27,14 @@ UNKNOWN = "und"
 BUCKETS = 1 << 14
 GRAM_SIZES = (2, 3, 4)
 DIMENSIONS = 16
+#: Passes over the examples: at least EPOCHS, and enough to see each language STEPS times.
 EPOCHS = 6
+STEPS = 400
 LEARNING_RATE = 0.5
-#: Labelled documents learned from, of each language and in all, and the most languages learned.
-SAMPLE_DOCS = 400
+#: Labelled documents learned from: in all, and of each language at most and at least, if it has them.
 SAMPLE_TOTAL = 6000
-MAX_LANGUAGES = 200
+SAMPLE_DOCS = 400
+LEAST_DOCS = 20
 LABEL_NOISE = 0.01
 #: A text whose likeliest language has a lower calibrated probability is rejected.
 MIN_CONFIDENCE = 0.4
@@ -43,10 +45,15 @@ _WORD_BYTES = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256
 
 
 class LanguageModel(NamedTuple):
-    """Known languages, and each n-gram bucket's calibrated contribution to their logits."""
+    """Known languages, the embedding of each n-gram bucket, and the calibrated softmax.
+
+    While there are few languages, ``table`` holds their logits instead, and
+    ``weights`` changes nothing.
+    """
 
     languages: list[str]
     table: np.ndarray
+    weights: np.ndarray
     bias: np.ndarray
 
 
@@ -76,8 +83,11 @@ def subwords(text: str) -> Iterator[np.ndarray]:
             yield code[inside] & np.uint32(BUCKETS - 1)
 
 
-def _histogram(text: str) -> np.ndarray:
-    return sum((np.bincount(b, minlength=BUCKETS) for b in subwords(text)), np.zeros(BUCKETS, int))
+def _histogram(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that a text's n-grams fall in, and how many fall in each."""
+    counts = sum((np.bincount(b, minlength=BUCKETS) for b in subwords(text)), np.zeros(BUCKETS, int))
+    at = np.flatnonzero(counts)
+    return at.astype(np.int32), counts[at].astype(np.int32)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -89,14 +99,15 @@ def fit(examples: list[tuple[str, np.ndarray, np.ndarray]], seed: int = 0) -> La
     """Trains on ``(language, buckets, counts)`` examples; every fifth one calibrates instead."""
     languages = sorted({language for language, _, _ in examples})
     if not languages:
-        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros(0))
+        return LanguageModel([], np.zeros((BUCKETS, 0)), np.zeros((0, 0)), np.zeros(0))
     rng = np.random.default_rng(seed)
     embeddings = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS))
     weights, bias = np.zeros((DIMENSIONS, len(languages))), np.zeros(len(languages))
     encoded = [(languages.index(lang), at, n / n.sum()) for lang, at, n in examples if len(at)]
     kept_back, learned = encoded[::5], [x for i, x in enumerate(encoded) if i % 5]
-    for epoch in range(EPOCHS):
-        rate = LEARNING_RATE * (1 - epoch / EPOCHS)
+    epochs = max(EPOCHS, STEPS * len(languages) // max(1, len(learned)))
+    for epoch in range(epochs):
+        rate = LEARNING_RATE * (1 - epoch / epochs)
         for i in rng.permutation(len(learned)):
             target, at, share = learned[i]
             hidden = share @ embeddings[at]
@@ -106,9 +117,10 @@ def fit(examples: list[tuple[str, np.ndarray, np.ndarray]], seed: int = 0) -> La
             weights -= rate * np.outer(hidden, error)
             bias -= rate * error
             embeddings[at] -= (rate * len(at) ** 0.5) * share[:, None] * back
-    table = embeddings @ weights
-    scale = _temperature([(t, s @ table[at] + bias) for t, at, s in kept_back])
-    return LanguageModel(languages, table * scale, bias * scale)
+    if len(languages) <= DIMENSIONS:
+        embeddings, weights = embeddings @ weights, np.eye(len(languages))
+    scale = _temperature([(t, s @ embeddings[at] @ weights + bias) for t, at, s in kept_back])
+    return LanguageModel(languages, embeddings, weights * scale, bias * scale)
 
 
 def _temperature(held: list[tuple[int, np.ndarray]]) -> float:
@@ -132,11 +144,11 @@ def identify(text: str | None, model: LanguageModel) -> tuple[str, float]:
     """The likeliest language of one whole text and its probability."""
     if not model.languages or not text or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0
-    total, count = np.zeros(len(model.languages)), 0
+    total, count = np.zeros(model.table.shape[1]), 0
     for buckets in subwords(text):
         total += model.table[buckets].sum(axis=0)
         count += len(buckets)
-    chances = _softmax(total / max(1, count) + model.bias)
+    chances = _softmax(total / max(1, count) @ model.weights + model.bias)
     best = int(chances.argmax())
     return model.languages[best], float(chances[best])
 
@@ -144,35 +156,29 @@ def identify(text: str | None, model: LanguageModel) -> tuple[str, float]:
 def train_language_model(docs: DataFrame) -> LanguageModel:
     """Learns from the ``text`` and non-null ``lang`` of ``docs``.
 
-    Takes about SAMPLE_DOCS documents of each of the MAX_LANGUAGES most frequent
-    languages, and SAMPLE_TOTAL in all, by a hash of their ids. Tasks reduce each whole text to its n-gram counts,
-    at most BUCKETS of them, before these reach the driver.
+    Shares SAMPLE_TOTAL documents out among the languages, SAMPLE_DOCS at most and
+    LEAST_DOCS at least for each, and takes them by a hash of their ids. Tasks reduce
+    each whole text to its n-gram counts, at most BUCKETS of them, before these
+    reach the driver.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
-    shares = {
-        r.lang: min(1.0, 1.2 * SAMPLE_DOCS / r["count"])
-        for r in sizes.limit(MAX_LANGUAGES).collect()
-    }
-    if not shares:
-        return fit([])
-    order = F.xxhash64("doc_id", F.lit("language"))
-    share = F.create_map(*(F.lit(x) for pair in shares.items() for x in pair))[F.col("lang")]
+    sizes = labelled.groupBy("lang").count()
+    wanted = max(LEAST_DOCS, min(SAMPLE_DOCS, SAMPLE_TOTAL // max(1, sizes.count())))
+    shares = sizes.select("lang", (F.lit(float(wanted)) / F.col("count")).alias("share"))
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000)) < F.col("share") * 1_000_000
 
     @F.pandas_udf("struct<at:array<int>,n:array<int>>")
     def counts(texts: pd.Series) -> pd.DataFrame:
-        found = [_histogram(t) for t in texts]
-        return pd.DataFrame(
-            {"at": [np.flatnonzero(h) for h in found], "n": [h[h > 0] for h in found]}
-        )
+        return pd.DataFrame([_histogram(t) for t in texts], columns=["at", "n"])
 
     rows = (
-        labelled.where(F.pmod(order, F.lit(1_000_000)) < share * 1_000_000)
-        .select("lang", order.alias("order"), counts("text").alias("grams"))
-        .orderBy("order", "lang")
-        .limit(SAMPLE_TOTAL)
+        labelled.select("doc_id", "lang", "text")
+        .join(F.broadcast(shares), "lang")  # one short row for each language
+        .where(drawn)
+        .select("lang", F.xxhash64("doc_id").alias("order"), counts("text").alias("grams"))
         .collect()
     )
+    rows.sort(key=lambda r: (r.order or 0, r.lang))
     return fit([(r.lang, np.array(r.grams.at, dtype=int), np.array(r.grams.n)) for r in rows])
 
 

@@ -34,6 +34,8 @@ SEQUENCE_SEGMENTS = 128
 END_ID = 1
 #: Pieces that one task weighs against each other.
 WINDOW = 4096
+#: Packed pieces that a task hands on at once.
+OUTPUT_PIECES = 256
 #: Sequences filled less than this wait for the next window's pieces.
 FULL = 0.995
 #: How the vocabulary splits text before merging bytes.
@@ -83,7 +85,7 @@ def token_pieces(
                     piece = ids[start : start + max_tokens]
                     rows.append((i, start, len(piece), zlib.crc32(piece), len(ids), piece))
                 pending += len(ids)
-                if pending > 4_000_000 or i + 1 == len(texts):
+                if pending > 1_000_000 or i + 1 == len(texts):
                     yield piece_batch(doc_ids, rows)
                     rows, pending = [], 0
 
@@ -153,7 +155,7 @@ def pack_pieces(
         next_id = TaskContext.get().partitionId() << 32
         held: pa.Table | None = None
 
-        def emit(table: pa.Table, last: bool) -> tuple[pa.Table, pa.Table | None]:
+        def emit(table: pa.Table, last: bool) -> tuple[Iterator[pa.RecordBatch], pa.Table | None]:
             nonlocal next_id
             lengths = table["length"].to_numpy()
             loss = table["loss_tokens"].to_numpy()
@@ -168,10 +170,17 @@ def pack_pieces(
                 sequence += [next_id] * len(items)
                 offset += (np.cumsum(lengths[items]) - lengths[items]).tolist()
                 next_id += 1
-            done = table.take(pa.array(order, pa.int64()))
-            done = done.append_column("sequence_id", pa.array(sequence, pa.int64()))
-            done = done.append_column("offset", pa.array(offset, pa.int64()))
-            return done, table.take(pa.array(wait, pa.int64())) if wait else None
+            places = (pa.array(x, pa.int64()) for x in (order, sequence, offset))
+            return placed(table, *places), table.take(pa.array(wait, pa.int64())) if wait else None
+
+        def placed(
+            table: pa.Table, order: pa.Array, sequence: pa.Array, offset: pa.Array
+        ) -> Iterator[pa.RecordBatch]:
+            """The packed pieces a few at a time, as they may carry their token ids."""
+            for start in range(0, len(order), OUTPUT_PIECES):
+                done = table.take(order.slice(start, OUTPUT_PIECES))
+                done = done.append_column("sequence_id", sequence.slice(start, OUTPUT_PIECES))
+                yield from done.append_column("offset", offset.slice(start, OUTPUT_PIECES)).combine_chunks().to_batches()
 
         for batch in batches:
             for start in range(0, batch.num_rows, window // 2):
@@ -179,9 +188,9 @@ def pack_pieces(
                 held = table if held is None else pa.concat_tables([held, table])
                 if held.num_rows >= window // 2:
                     done, held = emit(held, last=False)
-                    yield from done.to_batches()
+                    yield from done
         if held is not None and held.num_rows:
-            yield from emit(held, last=True)[0].to_batches()
+            yield from emit(held, last=True)[0]
 
     pieces = pieces.drop("sequence_id", "offset")
     places = [StructField("sequence_id", LongType()), StructField("offset", LongType())]

@@ -103,8 +103,7 @@ def run_buckets(text: str | None, runs: Runs, head: Head) -> Iterator[tuple[int,
 
 def frequent_runs(docs: DataFrame, runs: Runs) -> Head:
     """The most frequent words, and pairs if features have any, of about HEAD_DOCUMENTS documents."""
-    every = max(1, docs.count() // HEAD_DOCUMENTS)
-    sample = docs.where(F.pmod(F.xxhash64("text", F.lit("head")), F.lit(every)) == 0).select("text")
+    sample = docs.select("text").sample(min(1.0, HEAD_DOCUMENTS / max(1, docs.count())), seed=0)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, pairs = Counter(), Counter()
@@ -194,11 +193,11 @@ def resample(
     """
     head = frequent_runs(docs, runs)
     gains = bucket_gains(bucket_totals(docs, runs, head), bucket_totals(target, runs, head))
-    scored = (
-        docs.select("doc_id", _weighed(F.col("text"), gains, runs, head).alias("of"))
-        .select("doc_id", "of.*", (F.col("of.weight") + gumbel_noise(F.col("doc_id"), seed)).alias("score"))
-        .withColumn("short", F.col("n_words") < min_words)
-    )
+    # written first, as a sort reads its input twice
+    weighed = saved(docs.select("doc_id", _weighed(F.col("text"), gains, runs, head).alias("of")), "weights")
+    scored = weighed.select(
+        "doc_id", "of.*", (F.col("of.weight") + gumbel_noise(F.col("doc_id"), seed)).alias("score")
+    ).withColumn("short", F.col("n_words") < min_words)
     # sorted once over all tasks; a rank is the place in a task's part and the rows of earlier parts
     order = ["short", F.desc("score"), "doc_id", "weight", "n_features"]
     ordered = saved(
