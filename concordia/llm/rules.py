@@ -4,14 +4,22 @@ Base rules reject texts that have hardly any words or mostly repeat themselves.
 The others compare how a text's characters divide into classes, and how often it
 uses its language's commonest words, with the same figures over the whole
 corpus. The measure is the Jensen-Shannon distance, 0 for equal distributions
-and 1 for disjoint ones. Every language in the corpus has such figures, and a text
-passes if it is close to any one of them.
+and 1 for disjoint ones. Every language with enough different texts has such
+figures, and a text passes if it is close to any one of them.
+
+A language with fewer texts has none, as they would only be compared with
+themselves. Its texts pass if letters, digits and other characters are mixed as in
+ordinary prose of any script. That rejects symbols, numbers and code, but random
+words of ordinary letters can't be told from an unknown language and are kept.
+
 How far a text can be from the common words depends on their share of the language,
 so that limit is set by the distance of a text that has none of them. Short texts
 stray by chance, so a least length guards the comparison.
 
 Words are runs of characters other than ASCII white space. Null and empty texts
-have none and fail. With no labelled language the base rules decide alone.
+have none and fail. A text without a language is compared with all that have figures,
+or with ordinary prose if none has. Repeated rows are judged alike; an empty table
+gives an empty result.
 """
 
 from __future__ import annotations
@@ -35,7 +43,12 @@ CLASSES = {
     "digit": r"\p{Nd}+",
     "symbol": r"[#*$%&|<>]+",
     "mark": r"[.,;:!?'\"()\[\]/_-]+",
+    "letter": r"[\p{L}\p{M}]+",
 }
+#: Characters of ordinary prose other than spaces: letters, digits, symbols, marks, and all others.
+PROSE_SHARES = (0.95, 0.01, 0.0, 0.04, 0.0)
+#: Different texts from which a language's own figures are learned, at least.
+MIN_REFERENCE_TEXTS = 5
 COMMON_WORDS = 12
 MIN_COMPARED_WORDS = 50
 MAX_CLASS_DISTANCE = 0.3
@@ -158,12 +171,14 @@ def learn_references(measured: DataFrame, common: DataFrame) -> DataFrame:
 
     Beside those of ``common`` they are the shares of the character classes, summed
     over all the language's documents, and the limit for the distance of words.
+    Languages with fewer than MIN_REFERENCE_TEXTS different texts are left out.
     """
     sums = [F.sum(F.get("classes", F.lit(i))) for i in range(len(CLASSES) + 1)]
     classes = (
         measured.where(F.col("lang").isNotNull())
         .groupBy("lang")
-        .agg(F.array(*sums).alias("sums"))
+        .agg(F.array(*sums).alias("sums"), F.approx_count_distinct(F.xxhash64("n_words", "classes")).alias("texts"))
+        .where(F.col("texts") >= MIN_REFERENCE_TEXTS)
         .select("lang", shares_of(F.col("sums")).alias("class_shares"))
     )
     none = F.concat(F.transform("words", lambda _: F.lit(0.0)), F.array(F.lit(1.0)))
@@ -195,6 +210,14 @@ def js_distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), total(gaps)))
 
 
+def like_prose(classes: Column) -> Column:
+    """Whether a text's letters, digits and other characters are mixed as in ordinary prose."""
+    of = {name: F.get(classes, F.lit(i)) for i, name in enumerate([*CLASSES, "other"])}
+    letters = of["lower"] + of["upper"] + of["letter"]
+    mixed = F.array(letters, of["digit"], of["symbol"], of["mark"], of["other"])
+    return js_distance(shares_of(mixed), F.array(*map(F.lit, PROSE_SHARES))) <= MAX_CLASS_DISTANCE
+
+
 def is_near(reference: Column) -> Column:
     """Whether a measured text's classes and common words are close to a reference.
 
@@ -237,7 +260,10 @@ def judge(docs: DataFrame) -> DataFrame:
     near = F.exists("references", lambda r: (r["lang"] == F.col("lang")) & is_near(r)) | F.exists(
         "references", is_near
     )
-    passed = (F.col("n_words") < MIN_COMPARED_WORDS) | (F.size("references") == 0) | near
+    unknown = F.when(F.col("lang").isNull(), F.size("references") == 0).otherwise(
+        ~F.exists("references", lambda r: r["lang"] == F.col("lang"))
+    )
+    passed = (F.col("n_words") < MIN_COMPARED_WORDS) | F.when(unknown, like_prose(F.col("classes"))).otherwise(near)
     return (
         measured.crossJoin(F.broadcast(learn_references(measured, common)))
         .withColumn("class_shares", shares_of(F.col("classes")))

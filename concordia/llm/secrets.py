@@ -46,14 +46,17 @@ CLASS_BITS = (
 MIXED_BITS = 3.64
 #: A word, words joined by capitals, or a number; words of three letters can end in a short number.
 WORD = r"(?:(?:[A-Za-z]?[a-z]++(?:[A-Z][a-z]++)*+|[A-Z]++)(?:(?<=[A-Za-z]{3})[0-9]{1,4})?|[0-9]++)"
-#: Forms of harmless strings: UUIDs, dates and times, plain numbers, words joined with
-#: numbers, and examples from manuals.
+#: Harmless parts of a string, which say nothing about the rest of it: dates with or without
+#: a time, and the words that mark examples.
+ALLOWED_PARTS = (
+    r"(?<![A-Za-z0-9])[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T_-][0-9]{2}-?[0-9]{2}(?:-?[0-9]{2})?Z?)?(?![A-Za-z0-9])"
+    r"|(?i:example|sample|dummy|changeme|placeholder)"
+)
+#: Forms of strings that are harmless as a whole: UUIDs, plain numbers, and words joined with numbers.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T_-].*)?$",
     r"^[0-9+/_=-]+$",
     rf"^[+/_=-]*+(?:{WORD}(?:[+/_=-]++|$))*+$",
-    r"(?i)example|sample|dummy|changeme|placeholder",
 )
 MASK = "[SECRET]"
 
@@ -130,12 +133,21 @@ def peak_entropy(value: Column) -> Column:
 
 
 def looks_random(value: Column) -> Column:
-    """Whether a string's entropy reaches the limit of its class and no allowed form fits it."""
-    limit = F.coalesce(*(F.when(value.rlike(form), bits) for form, bits in CLASS_BITS), F.lit(MIXED_BITS))
-    allowed = F.lit(False)
-    for form in ALLOWED:
-        allowed = allowed | value.rlike(form)
-    return ~allowed & (peak_entropy(value) >= limit)
+    """Whether a string's entropy reaches the limit of its class and no allowed form fits it.
+
+    Allowed parts are cut out first, so that they never excuse a secret joined to them.
+    """
+
+    def judge(rest: Column) -> Column:
+        limit = F.coalesce(*(F.when(rest.rlike(form), bits) for form, bits in CLASS_BITS), F.lit(MIXED_BITS))
+        allowed = F.lit(False)
+        for form in ALLOWED:
+            allowed = allowed | rest.rlike(form)
+        return ~allowed & (peak_entropy(rest) >= limit)
+
+    # passes through a one-element array, so that it is worked out once
+    rest = F.regexp_replace(value, ALLOWED_PARTS, "-")
+    return F.get(F.transform(F.array(rest), judge), F.lit(0))
 
 
 def blanked(text: Column, spans: str) -> Column:
