@@ -42,12 +42,9 @@ def word_runs(documents: DataFrame, length: int) -> DataFrame:
             F.struct(F.xxhash64(held).alias("a"), F.xxhash64(F.lit(1), held).alias("b")).alias("print"),
         )
 
-    starts = F.sequence(F.lit(1), F.size("words") - (length - 1))
-    return (
-        words.where(F.size("words") >= length)
-        .select("doc_id", F.explode(F.transform(starts, run)).alias("run"))
-        .select("doc_id", "run.*")
-    )
+    count = F.size("words") - (length - 1)
+    starts = F.when(count >= 1, F.sequence(F.lit(1), count))
+    return words.select("doc_id", F.explode(F.transform(starts, run)).alias("run")).select("doc_id", "run.*")
 
 
 def shared_passages(documents: DataFrame, length: int = PASSAGE_WORDS) -> DataFrame:
