@@ -11,7 +11,8 @@ character U+2581 that stands for a space: it comes back as one.
 Models trained by byte-pair merging store merge ranks instead of scores. A
 piece then scores the logarithm of its share under Zipf's law.
 
-A null text has null ids and decodes to null; an empty text has no ids.
+A null text has null ids and decodes to null; an empty text has no ids. Repeated
+rows are encoded alike; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -36,8 +37,10 @@ from concordia.sources.tables import read_table
 SPACE = "▁"
 #: How much worse than the worst piece a character without a piece scores.
 UNKNOWN_PENALTY = 10.0
-#: Distinct words whose segmentation a task remembers.
-CACHED_WORDS = 500_000
+#: Distinct words whose segmentation a task remembers, and how long they may be. In text
+#: without spaces a word can be a whole paragraph, which hardly ever returns.
+CACHED_WORDS = 400_000
+CACHED_LENGTH = 32
 
 
 class Vocabulary(NamedTuple):
@@ -76,38 +79,41 @@ class Segmenter:
         self.automaton = ahocorasick.Automaton()
         usable = [(p, i, s) for i, (p, s) in enumerate(zip(self.pieces, scores)) if s is not None]
         for piece, id_, score in usable:
-            self.automaton.add_word(piece, (len(piece), id_, score))
+            self.automaton.add_word(piece, (len(piece), score, id_))
         self.automaton.make_automaton()
         self.letters = {p for p, *_ in usable if len(p) == 1}
-        self.unknown = min(s for *_, s in usable) - UNKNOWN_PENALTY
+        self.unknown = (1, min(s for *_, s in usable) - UNKNOWN_PENALTY, -1)
         # Where spaces only ever begin a piece, no piece spans two words and each word stands alone.
         apart = all(SPACE not in p.lstrip(SPACE) for p, *_ in usable)
         self.words = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s).+")
         self.known: dict[str, tuple[int, ...]] = {}
 
     def _segment(self, word: str) -> list[int]:
-        best = [0.0] + [-math.inf] * len(word)
-        last = [(0, -1)] * (len(word) + 1)
+        # by position of a piece's last character; the start of the word is at -1, the end of the list
+        best = [-math.inf] * len(word) + [0.0]
+        last = [self.unknown] * len(word)
         # A character that is a piece of its own never needs its bytes.
         matches = self.automaton.iter(word)
         if not self.letters.issuperset(word):
             matches = merge(matches, self._unknown(word), key=itemgetter(0))
-        for end, (length, id_, score) in matches:
-            total = best[end + 1 - length] + score
-            if total > best[end + 1]:
-                best[end + 1], last[end + 1] = total, (length, id_)
-        ids, at = [], len(word)
-        while at:
-            length, id_ = last[at]
+        for end, piece in matches:
+            length, score, _ = piece
+            total = best[end - length] + score
+            if total > best[end]:
+                best[end], last[end] = total, piece
+        ids, at = [], len(word) - 1
+        while at >= 0:
+            length, _, id_ = last[at]
             if id_ < 0:
-                ids += [self.byte_ids[b] for b in reversed(word[at - 1].encode())]
+                ids += [self.byte_ids[b] for b in reversed(word[at].encode())]
             else:
                 ids.append(id_)
             at -= length
-        return ids[::-1]
+        ids.reverse()
+        return ids
 
-    def _unknown(self, word: str) -> list[tuple[int, tuple[int, int, float]]]:
-        return [(i, (1, -1, self.unknown)) for i, c in enumerate(word) if c not in self.letters]
+    def _unknown(self, word: str) -> list[tuple[int, tuple[int, float, int]]]:
+        return [(i, self.unknown) for i, c in enumerate(word) if c not in self.letters]
 
     def encode(self, text: str) -> list[int]:
         if not text:
@@ -116,9 +122,11 @@ class Segmenter:
         for word in self.words.findall(SPACE + text.replace(" ", SPACE)):
             found = self.known.get(word)
             if found is None:
-                if len(self.known) >= CACHED_WORDS:
-                    self.known.clear()
-                found = self.known[word] = tuple(self._segment(word))
+                found = self._segment(word)
+                if len(word) <= CACHED_LENGTH:
+                    if len(self.known) >= CACHED_WORDS:
+                        self.known.clear()
+                    self.known[word] = tuple(found)
             ids += found
         return ids
 
