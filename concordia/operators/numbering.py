@@ -77,9 +77,14 @@ def require_disjoint_chunks(lines: DataFrame) -> None:
 
 
 def position_in_chunk(lines: DataFrame, identity: str = "path") -> DataFrame:
-    """Adds ``pos``: the line's place in its chunk by ``offset``, from 1."""
+    """Adds ``pos``: the line's place in its chunk by ``offset``, from 1; repeated offsets are kept once."""
     w = Window.partitionBy(identity, "chunk").orderBy("offset")
-    return lines.withColumn("pos", F.row_number().over(w).cast("long"))
+    return (
+        lines.withColumn("_previous", F.lag("offset").over(w))
+        .withColumn("pos", F.dense_rank().over(w).cast("long"))
+        .where(F.col("_previous").isNull() | (F.col("_previous") != F.col("offset")))
+        .drop("_previous")
+    )
 
 
 def number_positioned(positioned: DataFrame, chunk_offsets: DataFrame, identity: str = "path") -> DataFrame:
@@ -148,6 +153,7 @@ def number_lines(lines: DataFrame, block: Column | None = None, strip_bom: bool
 def number_from_counts(lines: DataFrame, chunk_offsets: DataFrame, strip_bom: bool = True) -> DataFrame:
     """Like :func:`number_lines`, from the line offsets of chunks counted by an earlier job.
 
-    ``lines`` must hold each line once, and a file's chunks must not overlap.
+    Rows with the same path and offset count once, and a file's chunks must not
+    overlap. The text is shuffled once, by path and chunk.
     """
     return _labelled(number_positioned(position_in_chunk(lines), chunk_offsets), strip_bom)

@@ -25,10 +25,10 @@ USAGE = f"usage: concordia INPUT TEMP OUTPUT STOPWORDS [{'] ['.join(OPTIONS)}]"
 
 def load_input(spark: SparkSession, path: str) -> DataFrame:
     from concordia.operators.numbering import require_disjoint_chunks
-    from concordia.sources.text_lines import LINE_COLUMNS, read_text_folder, visible_lines
+    from concordia.sources.text_lines import LINE_COLUMNS, delivered_lines, read_text_folder
 
     if path.rstrip("/").endswith(".parquet"):
-        lines = visible_lines(spark.read.parquet(path))
+        lines = delivered_lines(spark.read.parquet(path))
         require_disjoint_chunks(lines)
         return lines
     return read_text_folder(spark, path).select(*LINE_COLUMNS)

@@ -14,7 +14,7 @@ from concordia.functions.text import is_hidden
 from concordia.operators import numbering, tokens
 from concordia.sources.stopwords import load_stopwords
 from concordia.sources.tables import read_table
-from concordia.sources.text_lines import LINE_COLUMNS, clean_lines, visible_lines
+from concordia.sources.text_lines import clean_lines, delivered_lines, visible_lines
 
 DEFAULT_STOP_LIST = "en"
 
@@ -28,10 +28,14 @@ def lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visible_lines(read_table(spark, tables_dir, "text_lines"))
 
 
+def delivered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines as delivered, for jobs that drop repeats while they number or count."""
+    return delivered_lines(read_table(spark, tables_dir, "text_lines"))
+
+
 def numbered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbered lines: ``path, file, line_no, line, chunk, offset``."""
-    table = read_table(spark, tables_dir, "text_lines")
-    return numbering.number_lines(table.where(~is_hidden(F.col("path"))).select(*LINE_COLUMNS))
+    return numbering.number_lines(delivered(spark, tables_dir))
 
 
 def token_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

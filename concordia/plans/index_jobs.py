@@ -18,7 +18,7 @@ LINE_REBUILD_SQL = TEXT_LINES_VIEWS + "SELECT path, chunk, count(*) AS n_lines F
 
 def _chunked_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The lines of text_lines, checked to be numberable chunk by chunk."""
-    lines = corpus.lines(spark, tables_dir)
+    lines = corpus.delivered(spark, tables_dir)
     numbering.require_disjoint_chunks(lines)
     return lines
 
@@ -26,7 +26,7 @@ def _chunked_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def line_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage 1: the saved line counts of every chunk, read back."""
     temp = new_work_path(spark, "index-temp")
-    return staged.saved_chunk_counts(spark, corpus.lines(spark, tables_dir), temp)
+    return staged.saved_chunk_counts(spark, corpus.delivered(spark, tables_dir), temp)
 
 
 WORD_LINE_POSTINGS_SQL = TEXT_LINES_VIEWS + "SELECT word, file, lines FROM post"

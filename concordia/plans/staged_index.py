@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from concordia.functions.parsing import chunk_count_parts, postings_value_parts
 from concordia.operators import numbering, postings, tokens
 from concordia.plans.postings_jobs import minimized_index
-from concordia.session import list_names, path_exists, read_marker, rename, write_marker
+from concordia.session import file_states, list_names, path_exists, read_marker, rename, write_marker
 from concordia.sinks import text as text_sink
 
 STAGES = ("line-counts", "postings", "index")
@@ -141,8 +141,12 @@ def postings_stage(
 
 
 def describe_run(lines: DataFrame, stopwords: DataFrame, **options: bool) -> str:
-    """Text that differs between runs whose input files, stop words or options do."""
-    files = hashlib.sha256("\n".join(sorted(lines.inputFiles())).encode()).hexdigest()
+    """Text that differs between runs whose input files, stop words or options do.
+
+    A file that was rewritten in place differs by its size or time.
+    """
+    states = file_states(lines.sparkSession, lines.inputFiles())
+    files = hashlib.sha256("\n".join(states).encode()).hexdigest()
     words = stopwords.agg(F.count("word"), F.sum(F.xxhash64("word").cast("decimal(38,0)"))).first()
     return json.dumps({"files": files, "stop_words": [words[0], str(words[1])], **options}, sort_keys=True)
 
@@ -159,8 +163,8 @@ def build_staged_index(
 ) -> DataFrame:
     """Runs the three stages and returns the published index read back as ``word, entries``.
 
-    ``lines`` holds each line of the corpus once, as ``path, chunk, offset,
-    line``, and the chunks of a file do not overlap. ``stopwords`` holds
+    ``lines`` holds the lines of the corpus as ``path, chunk, offset, line``; those
+    delivered repeatedly count once, and the chunks of a file do not overlap. ``stopwords`` holds
     ``word`` and must already be loaded, so a missing list fails before
     anything is written; with ``case_sensitive`` its entries keep their case, as
     all words do. With ``single_file`` the output is one text file. Fails with

@@ -8,6 +8,7 @@ of a cluster sees them. Nothing here falls back to a machine-local folder.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -57,6 +58,24 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith("."))
 
 
+def file_states(spark: SparkSession, uris: list[str]) -> list[str]:
+    """Each file's URI with its size and time of change, in order; every folder is listed once."""
+    jvm = spark.sparkContext._jvm
+    by_folder: dict[str, dict[str, str]] = {}
+    for uri in uris:
+        folder, _, name = uri.rpartition("/")
+        by_folder.setdefault(folder, {})[unquote(name)] = uri
+    states = []
+    for folder, wanted in by_folder.items():
+        hpath = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(folder + "/"))
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        for status in fs.listStatus(hpath):
+            uri = wanted.get(status.getPath().getName())
+            if uri is not None:
+                states.append(f"{uri} {status.getLen()} {status.getModificationTime()}")
+    return sorted(states)
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme and, if it was relative, the working folder."""
     fs, hpath = _fs_and_path(spark, path)

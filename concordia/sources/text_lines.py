@@ -18,6 +18,11 @@ from concordia.session import absolute_path
 LINE_COLUMNS = ["path", "chunk", "offset", "line"]
 
 
+def delivered_lines(text_lines: DataFrame) -> DataFrame:
+    """The lines of paths that are not hidden, as delivered: ``path, chunk, offset, line``, repeats included."""
+    return text_lines.where(~is_hidden(F.col("path"))).select(*LINE_COLUMNS)
+
+
 def visible_lines(text_lines: DataFrame) -> DataFrame:
     """Drops hidden paths and keeps one copy of every ``(path, offset)``.
 
@@ -26,7 +31,7 @@ def visible_lines(text_lines: DataFrame) -> DataFrame:
     aggregate with a map-side partial step and a shuffle on the whole row, so
     even a chunk delivered many times is spread over many tasks by offset.
     """
-    return text_lines.where(~is_hidden(F.col("path"))).select(*LINE_COLUMNS).distinct()
+    return delivered_lines(text_lines).distinct()
 
 
 def clean_lines(text_lines: DataFrame) -> DataFrame:

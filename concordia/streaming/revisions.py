@@ -68,6 +68,7 @@ def start_revision_index(
 ) -> StreamingQuery:
     """Starts maintaining the current-revision index of a stream of ``doc_texts`` rows."""
     log = EpochLog(docs_stream.sparkSession, state_dir)
+    log.claim(checkpoint_dir)
     writer = docs_stream.writeStream.foreachBatch(
         lambda df, epoch: revision_batch(log, stopwords, df, epoch)
     ).option("checkpointLocation", checkpoint_dir)

@@ -86,6 +86,7 @@ def start_word_counts(
 ) -> StreamingQuery:
     """Starts counting indexed words per hour of a stream of ``text_lines`` rows."""
     log = EpochLog(lines_stream.sparkSession, state_dir)
+    log.claim(checkpoint_dir)
     writer = lines_stream.writeStream.foreachBatch(
         lambda df, epoch: count_batch(log, stopwords, df, epoch)
     ).option("checkpointLocation", checkpoint_dir)

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from concordia.plans import corpus, staged_index
 from concordia.plans import document_jobs as dj
 from concordia.plans import lookup_jobs as lj
 from concordia.plans import text_lines_jobs as tl
@@ -53,6 +54,15 @@ def test_numbering_shuffles_the_text_once(spark, folder):
             assert order.strip().startswith("_range"), order
 
 
+def test_postings_stage_shuffles_the_text_once(spark, folder):
+    counts = corpus.chunk_counts(spark, folder)
+    plan = _plan(staged_index.postings_stage(corpus.delivered(spark, folder), corpus.stopwords(spark, folder), counts))
+    scans = [line for line in plan.split("\n") if "FileScan parquet" in line and "line#" in line]
+    assert len(scans) == 1 and "hashpartitioning(path" in plan
+    # a shuffle or aggregate on whole lines would be a second one
+    assert not re.search(r"(hashpartitioning|keys=)[^)\]]*\bline#", plan)
+
+
 @pytest.mark.parametrize(
     "job",
     [tl.word_counts, tl.top_words, tl.top_words_per_file, tl.stopword_hits, tl.file_term_stats, tl.index_summary,

@@ -149,3 +149,17 @@ def test_resume_refuses_another_stop_list(spark, corpus):
     with pytest.raises(staged_index.OtherRunError):
         other = read_stopword_file(spark, str(corpus / "other.txt"))
         build_staged_index(spark, lines, other, temp, str(corpus / "out2"), resume=True)
+
+
+def test_resume_refuses_input_that_changed_in_place(spark, corpus, monkeypatch):
+    args = [str(corpus / "in"), str(corpus / "temp"), str(corpus / "out"), str(corpus / "stop.txt")]
+
+    def stop(*_):
+        raise RuntimeError("stopped before publishing")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(staged_index, "rename", stop)
+        assert cli.main(args, spark=spark) == 1
+    (corpus / "in" / "a.txt").write_text("other words\n", encoding="utf-8")
+    assert cli.main([*args, "--resume"], spark=spark) == 1
+    assert not (corpus / "out").exists()

@@ -7,6 +7,7 @@ from concordia.operators import postings, tokens
 from concordia.operators.numbering import number_lines
 from concordia.sources.stopwords import stopwords_from_entries
 from concordia.sources.text_lines import visible_lines
+from concordia.streaming.epoch_log import EpochLog, OtherCheckpointError
 from concordia.streaming.line_index import compact_line_index, current_line_index, start_line_index
 from concordia.streaming.revisions import (
     compact_revision_index,
@@ -107,3 +108,14 @@ def test_revision_index_keeps_newest(spark, tmp_path, stop):
         compact_revision_index(spark, state)
     got = sorted((r.word, r.path, list(r.lines)) for r in current_revision_index(spark, state).collect())
     assert got == [("new", "/p/a.txt", [2, 1]), ("text", "/p/a.txt", [1])]
+
+
+@pytest.mark.parametrize("start", [start_line_index, start_word_counts, start_revision_index])
+def test_another_checkpoint_is_refused(spark, tmp_path, stop, start):
+    source, state = str(tmp_path / "src"), str(tmp_path / "state")
+    _write_batch(spark, source, BATCHES[0])
+    stream = spark.readStream.schema(spark.read.parquet(source).schema).parquet(source).limit(0)
+    EpochLog(spark, state).claim(str(tmp_path / "first"))
+    EpochLog(spark, state).claim(str(tmp_path / "first"))
+    with pytest.raises(OtherCheckpointError):
+        start(stream, stop, state, str(tmp_path / "second"))
