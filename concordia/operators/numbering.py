@@ -102,7 +102,7 @@ def number_positioned(positioned: DataFrame, chunk_offsets: DataFrame, identity:
     )
 
 
-def _labelled(numbered: DataFrame, strip_bom: bool) -> DataFrame:
+def _labelled(numbered: DataFrame, strip_bom: bool, *block: Column) -> DataFrame:
     line = F.col("line")
     if strip_bom:
         line = F.when(F.col("line_no") == 1, strip_leading_bom(line)).otherwise(line)
@@ -113,11 +113,12 @@ def _labelled(numbered: DataFrame, strip_bom: bool) -> DataFrame:
         line.alias("line"),
         "chunk",
         "offset",
+        *block,
     )
 
 
 def number_lines(lines: DataFrame, block: Column | None = None, strip_bom: bool = True) -> DataFrame:
-    """Numbers the lines of every path from 1: ``path, file, line_no, line, chunk, offset``.
+    """Numbers the lines of every path from 1: ``path, file, line_no, line, chunk, offset, block``.
 
     ``lines`` holds rows ``path, chunk, offset, line``; rows with the same path
     and offset are copies and count once. Lines are ordered by ``offset``, and
@@ -126,7 +127,7 @@ def number_lines(lines: DataFrame, block: Column | None = None, strip_bom: bool
     are then ordered by block first. With ``strip_bom`` a U+FEFF at the start
     of a file's first line is removed.
 
-    The text is shuffled once, by path and block. Block counts come from a scan
+    The text is shuffled once, by ``path`` and ``block``. Block counts come from a scan
     of the key columns alone.
     """
     blocks = F.floor(F.col("offset") / BLOCK_BYTES) if block is None else block
@@ -147,7 +148,7 @@ def number_lines(lines: DataFrame, block: Column | None = None, strip_bom: bool
         .join(bases.drop("_lines"), ["path", "_block"])
         .withColumn("line_no", (F.col("_before") + F.col("_pos")).cast("long"))
     )
-    return _labelled(numbered, strip_bom)
+    return _labelled(numbered, strip_bom, F.col("_block").alias("block"))
 
 
 def number_from_counts(lines: DataFrame, chunk_offsets: DataFrame, strip_bom: bool = True) -> DataFrame:

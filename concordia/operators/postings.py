@@ -22,13 +22,33 @@ def build_postings(occurrences: DataFrame, label: str = "file") -> DataFrame:
     )
 
 
-def sort_posting_lines(occurrences: DataFrame, label: str = "file") -> DataFrame:
-    """Per word and label: ``lines`` = every occurrence's line number, descending, repeats kept."""
-    return occurrences.groupBy("word", label).agg(
-        F.sort_array(F.collect_list("line_no"), asc=False).alias("lines")
+def posting_pieces(occurrences: DataFrame, label: str = "file", held_by: tuple[str, ...] = ()) -> DataFrame:
+    """``word, label, lines``: the line numbers of each word, gathered where its lines already are.
+
+    ``held_by`` names the columns by which the lines were dealt to tasks. A label
+    whose lines lie in several tasks has a piece from each of them.
+    """
+    return (
+        occurrences.groupBy(*dict.fromkeys([*held_by, "word", label]))
+        .agg(F.collect_list("line_no").alias("lines"))
+        .select("word", label, "lines")
     )
 
 
+def sort_posting_lines(occurrences: DataFrame, label: str = "file", held_by: tuple[str, ...] = ()) -> DataFrame:
+    """Per word and label: ``lines`` = every occurrence's line number, descending, repeats kept.
+
+    With ``held_by`` (see :func:`posting_pieces`) the pieces are dealt out by word
+    alone, so that gathering a word's postings into an index row needs no other shuffle.
+    """
+    if not held_by:
+        lines = F.collect_list("line_no")
+        return occurrences.groupBy("word", label).agg(F.sort_array(lines, asc=False).alias("lines"))
+    pieces = posting_pieces(occurrences, label, held_by).repartition("word")
+    lines = F.flatten(F.collect_list("lines"))
+    return pieces.groupBy("word", label).agg(F.sort_array(lines, asc=False).alias("lines"))
+
+
 def merge_postings(postings: DataFrame, label: str = "file") -> DataFrame:
     """One typed row per word: ``postings`` = array of ``(file, lines)`` ordered by file bytes."""
     entry = F.struct(F.col(label).alias("file"), F.col("lines").alias("lines"))
@@ -61,10 +81,12 @@ def sort_index(index: DataFrame) -> DataFrame:
     return index.orderBy("word")
 
 
-def index_from_occurrences(occurrences: DataFrame, label: str = "file") -> DataFrame:
+def index_from_occurrences(
+    occurrences: DataFrame, label: str = "file", held_by: tuple[str, ...] = ()
+) -> DataFrame:
     """The rendered index of kept occurrences: ``word, entries``.
 
-    Two shuffles: occurrences by ``(word, label)``, where each posting is
-    rendered to its final text, then entries by ``word``.
+    One shuffle by ``word`` if ``held_by`` tells how the lines were dealt to tasks;
+    else postings are shuffled first, and then their entries.
     """
-    return format_index(format_postings(sort_posting_lines(occurrences, label), label), label)
+    return format_index(format_postings(sort_posting_lines(occurrences, label, held_by), label), label)

@@ -17,6 +17,8 @@ from concordia.sources.tables import read_table
 from concordia.sources.text_lines import clean_lines, delivered_lines, visible_lines
 
 DEFAULT_STOP_LIST = "en"
+# The columns by which numbered lines are dealt to tasks.
+HELD_BY = ("path", "block")
 
 
 def stopwords(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_STOP_LIST) -> DataFrame:
@@ -34,22 +36,22 @@ def delivered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def numbered(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Numbered lines: ``path, file, line_no, line, chunk, offset``."""
+    """Numbered lines: ``path, file, line_no, line, chunk, offset, block``."""
     return numbering.number_lines(delivered(spark, tables_dir))
 
 
 def token_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tokens: ``path, file, line_no, token``."""
-    return tokens.tokenize(numbered(spark, tables_dir))
+    """Tokens: ``path, file, line_no, block, token``."""
+    return tokens.tokenize(numbered(spark, tables_dir), keep=("path", "file", "line_no", "block"))
 
 
 def occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lowercased tokens: ``word, path, file, line_no``."""
+    """Lowercased tokens: ``word, path, file, line_no, block``."""
     return tokens.lowercase_tokens(token_rows(spark, tables_dir))
 
 
 def kept(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_STOP_LIST) -> DataFrame:
-    """Occurrences that are not stop words: ``word, path, file, line_no``."""
+    """Occurrences that are not stop words: ``word, path, file, line_no, block``."""
     return tokens.remove_stopwords(
         occurrences(spark, tables_dir), stopwords(spark, tables_dir, list_name)
     )

@@ -190,7 +190,7 @@ SORT_POSTING_LINES_SQL = _sql("SELECT word, file, lines FROM post")
 
 def sort_posting_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per word and file label: every line number, descending, repeats kept."""
-    return postings.sort_posting_lines(corpus.kept(spark, tables_dir))
+    return postings.sort_posting_lines(corpus.kept(spark, tables_dir), held_by=corpus.HELD_BY)
 
 
 MERGE_POSTINGS_SQL = _sql(

@@ -71,3 +71,12 @@ def test_postings_stage_shuffles_the_text_once(spark, folder):
 )
 def test_counts_number_no_lines(spark, folder, job):
     assert "dense_rank" not in _plan(job(spark, folder))
+
+
+@pytest.mark.parametrize(
+    "job", [tl.merge_postings]
+)
+def test_postings_are_shuffled_once(spark, folder, job):
+    plan = _plan(job(spark, folder))
+    assert re.search(r"hashpartitioning\(word#\d+, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\([^)]*(word#\d+, (file|path)#|(file|path)#\d+, word#)", plan)
