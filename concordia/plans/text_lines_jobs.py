@@ -219,7 +219,7 @@ FORMAT_INDEX_SQL = _sql("SELECT word, entries FROM idx")
 
 def format_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each word's entries joined by ',' in file byte order."""
-    return postings.index_from_occurrences(corpus.kept(spark, tables_dir))
+    return postings.index_from_occurrences(corpus.kept(spark, tables_dir), held_by=corpus.HELD_BY)
 
 
 SORT_INDEX_SQL = _sql("SELECT word, entries FROM idx ORDER BY word")
@@ -264,7 +264,7 @@ def case_sensitive_index(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_table(spark, tables_dir, "stop_lists"), corpus.DEFAULT_STOP_LIST, case_sensitive=True
     )
     as_written = corpus.token_rows(spark, tables_dir).withColumnRenamed("token", "word")
-    return postings.index_from_occurrences(tokens.remove_stopwords(as_written, exact))
+    return postings.index_from_occurrences(tokens.remove_stopwords(as_written, exact), held_by=corpus.HELD_BY)
 
 
 # --- sinks ----------------------------------------------------------------------
