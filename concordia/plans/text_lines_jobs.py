@@ -243,7 +243,7 @@ FROM ppost GROUP BY word
 
 def inverted_index_by_path(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The index with full paths as file identity, so equal base names stay apart."""
-    return postings.index_from_occurrences(corpus.kept(spark, tables_dir), label="path")
+    return postings.index_from_occurrences(corpus.kept(spark, tables_dir), "path", corpus.HELD_BY)
 
 
 CASE_SENSITIVE_INDEX_SQL = _sql(
