@@ -7,19 +7,21 @@ Writing fails when the target folder exists, before any file is written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from concordia.functions.render import index_line, postings_line, render_lines
 
 
-def write_sorted_text(rows: DataFrame, path: str, single_file: bool = False) -> None:
-    """Writes column ``value`` of ``rows`` ordered by column ``key`` as text files.
+def write_sorted_text(rows: DataFrame, key: Column, value: Column, path: str, single_file: bool = False) -> None:
+    """Writes ``value`` of ``rows`` ordered by ``key``, both expressions over its columns, as text files.
 
-    With ``single_file`` one task sorts and writes all rows.
+    The columns are sorted as they are and rendered afterwards, so that no text
+    is shuffled both in the key and in the value. With ``single_file`` one task
+    sorts and writes all rows.
     """
-    ordered = rows.repartition(1).sortWithinPartitions("key") if single_file else rows.orderBy("key")
-    ordered.select("value").write.mode("errorifexists").text(path)
+    ordered = rows.repartition(1).sortWithinPartitions(key) if single_file else rows.orderBy(key)
+    ordered.select(value.alias("value")).write.mode("errorifexists").text(path)
 
 
 def postings_text(postings: DataFrame, label: str = "file") -> DataFrame:
@@ -32,27 +34,20 @@ def postings_text(postings: DataFrame, label: str = "file") -> DataFrame:
 
 def write_postings(postings: DataFrame, path: str, label: str = "file", single_file: bool = False) -> None:
     """Saves ``word, label, lines`` postings as text ordered by the bytes of ``word:file``."""
-    write_sorted_text(postings_text(postings, label), path, single_file)
+    rows = postings.select("word", label, render_lines(F.col("lines")).alias("lines_text"))
+    key = F.concat(F.col("word"), F.lit(":"), F.col(label))
+    write_sorted_text(rows, key, postings_line(F.col("word"), F.col(label), F.col("lines_text")), path, single_file)
 
 
 def write_index(index: DataFrame, path: str, single_file: bool = False) -> None:
     """Saves ``word, entries`` rows as ``word<TAB>entries`` text ordered by word bytes."""
-    rows = index.select(
-        F.col("word").alias("key"), index_line(F.col("word"), F.col("entries")).alias("value")
-    )
-    write_sorted_text(rows, path, single_file)
+    write_sorted_text(index, F.col("word"), index_line(F.col("word"), F.col("entries")), path, single_file)
 
 
 def write_chunk_counts(counts: DataFrame, path: str, identity: str = "path") -> None:
     """Saves ``identity, chunk, n_lines`` as ``path,chunk<TAB>n_lines`` lines."""
-    rows = counts.select(
-        F.concat(F.col(identity), F.lit(","), F.col("chunk").cast("string")).alias("key"),
-        F.concat(
-            F.col(identity), F.lit(","), F.col("chunk").cast("string"), F.lit("\t"),
-            F.col("n_lines").cast("string"),
-        ).alias("value"),
-    )
-    write_sorted_text(rows, path)
+    key = F.concat(F.col(identity), F.lit(","), F.col("chunk").cast("string"))
+    write_sorted_text(counts, key, F.concat(key, F.lit("\t"), F.col("n_lines").cast("string")), path)
 
 
 def read_text_values(spark: SparkSession, path: str) -> DataFrame:
