@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from concordia.functions.render import join_sorted_entries, render_entry
+from concordia.functions.render import render_entry
 from concordia.operators import postings as postings_ops
 from concordia.plans import corpus
 from concordia.plans.text_lines_jobs import TEXT_LINES_VIEWS
@@ -61,15 +61,9 @@ def minimized_index(parsed: DataFrame) -> DataFrame:
     Each well-formed line gives one entry ``(file,list)`` with its list as
     written; entries are ordered by the bytes of file, then of the list.
     """
-    pair = F.struct(
-        F.col("file").alias("file"),
-        F.col("lines_text").alias("lines_text"),
-        render_entry(F.col("file"), F.col("lines_text")).alias("entry"),
-    )
-    return (
-        parsed.groupBy("word")
-        .agg(join_sorted_entries(F.collect_list(pair)).alias("entries"))
-    )
+    pairs = F.sort_array(F.collect_list(F.struct("file", "lines_text")))
+    entries = F.transform(pairs, lambda p: render_entry(p["file"], p["lines_text"]))
+    return parsed.groupBy("word").agg(F.array_join(entries, ",").alias("entries"))
 
 
 def minimize_saved_postings(saved: DataFrame, output: str, quarantine: str) -> None:

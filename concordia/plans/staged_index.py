@@ -132,9 +132,10 @@ def postings_stage(
 ) -> DataFrame:
     """Stage 2 result: ``word, file, lines`` numbered from the saved chunk counts."""
     offsets = numbering.chunk_line_offsets(chunk_counts)
-    found = tokens.tokenize(numbering.number_from_counts(lines, offsets))
+    numbered = numbering.number_from_counts(lines, offsets)
+    found = tokens.tokenize(numbered, keep=("path", "file", "line_no", "chunk"))
     words = found.withColumnRenamed("token", "word") if case_sensitive else tokens.lowercase_tokens(found)
-    return postings.sort_posting_lines(tokens.remove_stopwords(words, stopwords))
+    return postings.sort_posting_lines(tokens.remove_stopwords(words, stopwords), held_by=("path", "chunk"))
 
 
 # --- the whole job -----------------------------------------------------------------
