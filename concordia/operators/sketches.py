@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ relative standard deviation: about 1%, far inside 5% for 99% of files.
+# HyperLogLog relative standard deviation: about 1%, far inside 5% for 99% of files.
 DISTINCT_RSD = 0.01
 # Items tracked by the frequent-items sketch: error about 3.5 / 16384 of all occurrences.
 TOP_ITEMS_TRACKED = 10_000
@@ -14,14 +16,15 @@ SKETCH_GROUPS = 16
 
 
 def approx_distinct_words_per_file(kept: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """``path, est_words``: a HyperLogLog++ estimate of each path's distinct words.
+    """``path, est_words``: a HyperLogLog estimate of each path's distinct words.
 
     Sketches are built on the map side and merged per path, so no distinct
-    ``(path, word)`` set is ever shuffled.
+    ``(path, word)`` set is ever shuffled. A sketch starts small and grows with
+    its path's words, so that many short files need little memory.
     """
-    return kept.groupBy("path").agg(
-        F.approx_count_distinct("word", rsd).cast("double").alias("est_words")
-    )
+    registers = math.ceil(2 * math.log2(1.04 / rsd))
+    sketch = F.hll_sketch_agg("word", registers)
+    return kept.groupBy("path").agg(F.hll_sketch_estimate(sketch).cast("double").alias("est_words"))
 
 
 def approx_top_words(kept: DataFrame, k: int = 100, tracked: int = TOP_ITEMS_TRACKED) -> DataFrame:
