@@ -119,3 +119,11 @@ def test_another_checkpoint_is_refused(spark, tmp_path, stop, start):
     EpochLog(spark, state).claim(str(tmp_path / "first"))
     with pytest.raises(OtherCheckpointError):
         start(stream, stop, state, str(tmp_path / "second"))
+
+
+def test_a_batch_saves_one_file_for_each_bucket(spark, tmp_path):
+    log = EpochLog(spark, str(tmp_path / "state"))
+    attempt = log.new_attempt(0)
+    log.write(attempt, "lines", spark.range(0, 400, 1, 8).selectExpr("id", "id % 4 AS bucket"), 0, "bucket")
+    files = list((tmp_path / "state").glob("**/bucket=*/*.parquet"))
+    assert len(files) == len({f.parent for f in files}) == 4
