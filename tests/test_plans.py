@@ -86,3 +86,8 @@ def test_sketches_of_short_files_start_small(spark, folder):
     plan = _plan(tl.approx_distinct_words_per_file(spark, folder))
     # the other estimate keeps all its registers from a path's first word on
     assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
+
+
+@pytest.mark.parametrize("job", [lj.files_matching_all_words])
+def test_matches_of_lookups_are_not_shuffled(spark, folder, job):
+    assert not re.search(r"hashpartitioning\(lookup_id#\d+L?, (path|doc_id)#", _plan(job(spark, folder)))
