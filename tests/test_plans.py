@@ -88,6 +88,6 @@ def test_sketches_of_short_files_start_small(spark, folder):
     assert "hll_sketch_agg" in plan and "approx_count_distinct" not in plan
 
 
-@pytest.mark.parametrize("job", [lj.files_matching_all_words, lj.lookup_results_as_asked])
+@pytest.mark.parametrize("job", [lj.files_matching_all_words, lj.ranked_lookup_files, lj.lookup_results_as_asked])
 def test_matches_of_lookups_are_not_shuffled(spark, folder, job):
     assert not re.search(r"hashpartitioning\(lookup_id#\d+L?, (path|doc_id)#", _plan(job(spark, folder)))
