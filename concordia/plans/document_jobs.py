@@ -82,9 +82,9 @@ idx AS (
 """
 
 
-def _doc_index(lines: DataFrame, stop: DataFrame, label: str) -> DataFrame:
+def _doc_index(lines: DataFrame, stop: DataFrame, label: str, *held_by: str) -> DataFrame:
     kept = tokens.remove_stopwords(
-        tokens.lowercase_tokens(tokens.tokenize(lines, keep=(label, "line_no"))), stop
+        tokens.lowercase_tokens(tokens.tokenize(lines, keep=(label, "line_no", *held_by))), stop
     )
     return kept
 
@@ -174,7 +174,7 @@ def index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text").repartition("doc_id")
     lines = docs.documents_as_files(documents)
     stop = stopwords_from_entries(spark, DOCUMENTS_STOP_ENTRIES)
-    return postings.index_from_occurrences(_doc_index(lines, stop, "file"))
+    return postings.index_from_occurrences(_doc_index(lines, stop, "file", "doc_id"), held_by=("doc_id",))
 
 
 INDEX_DOCUMENT_SOURCES_SQL = (

@@ -74,7 +74,8 @@ def test_counts_number_no_lines(spark, folder, job):
 
 
 @pytest.mark.parametrize(
-    "job", [tl.format_index, tl.merge_postings, tl.inverted_index_by_path, tl.case_sensitive_index]
+    "job",
+    [tl.format_index, tl.merge_postings, tl.inverted_index_by_path, tl.case_sensitive_index, dj.index_documents],
 )
 def test_postings_are_shuffled_once(spark, folder, job):
     plan = _plan(job(spark, folder))
