@@ -92,3 +92,7 @@ def test_sketches_of_short_files_start_small(spark, folder):
 @pytest.mark.parametrize("job", [lj.files_matching_all_words, lj.ranked_lookup_files, lj.lookup_results_as_asked])
 def test_matches_of_lookups_are_not_shuffled(spark, folder, job):
     assert not re.search(r"hashpartitioning\(lookup_id#\d+L?, (path|doc_id)#", _plan(job(spark, folder)))
+
+
+def test_postings_of_revisions_are_not_shuffled(spark, folder):
+    assert not re.search(r"hashpartitioning\([^)]*path#[^)]*word#", _plan(dj.index_revision_changes(spark, folder)))
