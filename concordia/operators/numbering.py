@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from concordia.functions.text import base_name, strip_leading_bom
+from concordia.functions.text import BYTE_ORDER_MARK, base_name, strip_leading_bom
 from concordia.operators.prefix import exclusive_running_sum
 
 # Bytes of a file whose lines are numbered together.
@@ -151,6 +151,30 @@ def number_lines(lines: DataFrame, block: Column | None = None, strip_bom: bool
     return _labelled(numbered, strip_bom, F.col("_block").alias("block"))
 
 
+def lines_in_blocks(lines: DataFrame) -> DataFrame:
+    """Lines dealt to tasks by path and block, for counts that need no line numbers: ``path, block, offset, line``.
+
+    Repeated rows count once, and a U+FEFF at the start of a file's first line is removed.
+    Aggregates by path, block and other columns then shuffle nothing.
+    """
+    rows = lines.select("path", F.floor(F.col("offset") / BLOCK_BYTES).alias("block"), "offset", "line")
+    first = rows.groupBy("path").agg(F.min("offset").alias("_first"))
+    marked = (
+        rows.where(F.col("line").startswith(BYTE_ORDER_MARK))
+        .join(first, "path")
+        .where(F.col("offset") == F.col("_first"))
+        .select("path", "block", "_first")
+        .distinct()
+    )
+    line = F.when(F.col("offset") == F.col("_first"), strip_leading_bom(F.col("line"))).otherwise(F.col("line"))
+    return (
+        rows.repartition("path", "block")
+        .distinct()
+        .join(marked, ["path", "block"], "left")
+        .select("path", "block", "offset", line.alias("line"))
+    )
+
+
 def number_from_counts(lines: DataFrame, chunk_offsets: DataFrame, strip_bom: bool = True) -> DataFrame:
     """Like :func:`number_lines`, from the line offsets of chunks counted by an earlier job.
 

@@ -24,20 +24,27 @@ def posting_counts(kept: DataFrame) -> DataFrame:
     return kept.groupBy("word", "file").agg(F.count(F.lit(1)).alias("n"))
 
 
-def document_frequency(kept: DataFrame) -> DataFrame:
+def document_frequency(kept: DataFrame, held_by: tuple[str, ...] = ("path", "block")) -> DataFrame:
     """Per word: distinct labels, paths and lines holding it, and its occurrences.
 
-    ``kept`` has a row per occurrence, whose line is told by ``offset``. Repeats
-    within a line are counted first, mostly before the shuffle; paths, labels and
-    words are then summed up from far fewer rows.
+    ``kept`` has a row per occurrence, whose line is told by ``path`` and ``offset``.
+    Lines were dealt to tasks by ``held_by`` and are counted there, so that only
+    one row for each word and part of a file is shuffled.
     """
-    per_path = (
-        kept.groupBy("word", "file", "path", "offset")
+    per_part = (
+        kept.groupBy(*held_by, "word", "offset")
         .agg(F.count(F.lit(1)).alias("c"))
-        .groupBy("word", "file", "path")
+        .groupBy(*held_by, "word")
         .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("c").alias("n_occurrences"))
+        .select("word", "path", "n_lines", "n_occurrences")
+    )
+    per_path = (
+        # dealt out by word once, which serves all aggregates
+        per_part.repartition("word")
+        .groupBy("word", "path")
+        .agg(F.sum("n_lines").alias("n_lines"), F.sum("n_occurrences").alias("n_occurrences"))
+        .withColumn("file", base_name(F.col("path")))
     )
-    # every path has one label, so labels are counted apart from the sums
     return per_path.groupBy("word").agg(
         F.count_distinct("file").alias("n_files"),
         F.count(F.lit(1)).alias("n_paths"),

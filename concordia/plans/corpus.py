@@ -70,6 +70,12 @@ def kept_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokens.remove_stopwords(line_words(spark, tables_dir), stopwords(spark, tables_dir))
 
 
+def kept_block_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Indexed words of lines dealt to tasks by path and block, without line numbers: ``word, path, block, offset``."""
+    found = tokens.tokenize(numbering.lines_in_blocks(delivered(spark, tables_dir)), keep=("path", "block", "offset"))
+    return tokens.remove_stopwords(tokens.lowercase_tokens(found), stopwords(spark, tables_dir))
+
+
 def flagged(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_STOP_LIST) -> DataFrame:
     """All words with ``is_stop``: ``word, path, file, offset, is_stop``."""
     return tokens.flag_stopwords(

@@ -317,7 +317,7 @@ DOCUMENT_FREQUENCY_SQL = _sql(
 
 def document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per word: distinct file labels, paths and lines holding it, and its occurrences."""
-    return stats.document_frequency(corpus.kept_words(spark, tables_dir))
+    return stats.document_frequency(corpus.kept_block_words(spark, tables_dir), corpus.HELD_BY)
 
 
 TOP_WORDS_SQL = _sql(

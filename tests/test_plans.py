@@ -83,6 +83,12 @@ def test_postings_are_shuffled_once(spark, folder, job):
     assert not re.search(r"hashpartitioning\([^)]*(word#\d+, (file|path)#|(file|path)#\d+, word#)", plan)
 
 
+def test_occurrences_are_counted_before_they_are_shuffled(spark, folder):
+    plan = _plan(tl.document_frequency(spark, folder))
+    assert re.search(r"hashpartitioning\(word#\d+, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\([^)]*word#\d+, \w+#", plan)
+
+
 def test_sketches_of_short_files_start_small(spark, folder):
     plan = _plan(tl.approx_distinct_words_per_file(spark, folder))
     # the other estimate keeps all its registers from a path's first word on
