@@ -9,7 +9,7 @@ blocks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from concordia.functions.text import BYTE_ORDER_MARK, base_name, strip_leading_bom
@@ -17,10 +17,17 @@ from concordia.operators.prefix import exclusive_running_sum
 
 # Bytes of a file whose lines are numbered together.
 BLOCK_BYTES = 1 << 20
+# Lines that one task numbers and cuts into words, which take far more memory than the lines.
+LINES_PER_TASK = 100_000
 # Chunk values are byte offsets too; a running sum takes this many bytes of chunks together.
 CHUNK_RANGE_BYTES = 1 << 30
 
 
+def task_count(spark: SparkSession, lines: int) -> int:
+    """Tasks to deal ``lines`` lines to, so that none has to spill their words to disk."""
+    return max(spark.sparkContext.defaultParallelism, 1 + lines // LINES_PER_TASK)
+
+
 def count_chunk_lines(lines: DataFrame, identity: str = "path") -> DataFrame:
     """Lines per chunk of each file: ``identity, chunk, n_lines``.
 
@@ -117,7 +124,9 @@ def _labelled(numbered: DataFrame, strip_bom: bool, *block: Column) -> DataFrame
     )
 
 
-def number_lines(lines: DataFrame, block: Column | None = None, strip_bom: bool = True) -> DataFrame:
+def number_lines(
+    lines: DataFrame, block: Column | None = None, strip_bom: bool = True, tasks: int | None = None
+) -> DataFrame:
     """Numbers the lines of every path from 1: ``path, file, line_no, line, chunk, offset, block``.
 
     ``lines`` holds rows ``path, chunk, offset, line``; rows with the same path
@@ -127,8 +136,8 @@ def number_lines(lines: DataFrame, block: Column | None = None, strip_bom: bool
     are then ordered by block first. With ``strip_bom`` a U+FEFF at the start
     of a file's first line is removed.
 
-    The text is shuffled once, by ``path`` and ``block``. Block counts come from a scan
-    of the key columns alone.
+    The text is shuffled once, by ``path`` and ``block``, to ``tasks`` tasks if given. Block
+    counts come from a scan of the key columns alone.
     """
     blocks = F.floor(F.col("offset") / BLOCK_BYTES) if block is None else block
     width = BLOCK_BYTES if block is None else CHUNK_RANGE_BYTES
@@ -141,8 +150,9 @@ def number_lines(lines: DataFrame, block: Column | None = None, strip_bom: bool
     )
     bases = exclusive_running_sum(counts, "path", "_block", "_lines", "_before", width)
     w = Window.partitionBy("path", "_block").orderBy("offset")
+    dealt = rows if tasks is None else rows.repartition(tasks, "path", "_block")
     numbered = (
-        rows.withColumn("_previous", F.lag("offset").over(w))
+        dealt.withColumn("_previous", F.lag("offset").over(w))
         .withColumn("_pos", F.dense_rank().over(w))
         .where(F.col("_previous").isNull() | (F.col("_previous") != F.col("offset")))
         .join(bases.drop("_lines"), ["path", "_block"])

@@ -37,7 +37,8 @@ def delivered(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def numbered(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Numbered lines: ``path, file, line_no, line, chunk, offset, block``."""
-    return numbering.number_lines(delivered(spark, tables_dir))
+    tasks = numbering.task_count(spark, read_table(spark, tables_dir, "text_lines").count())
+    return numbering.number_lines(delivered(spark, tables_dir), tasks=tasks)
 
 
 def token_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

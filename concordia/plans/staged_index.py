@@ -132,7 +132,9 @@ def postings_stage(
 ) -> DataFrame:
     """Stage 2 result: ``word, file, lines`` numbered from the saved chunk counts."""
     offsets = numbering.chunk_line_offsets(chunk_counts)
-    numbered = numbering.number_from_counts(lines, offsets)
+    total = chunk_counts.agg(F.coalesce(F.sum("n_lines"), F.lit(0))).first()[0]
+    dealt = lines.repartition(numbering.task_count(lines.sparkSession, total), "path", "chunk")
+    numbered = numbering.number_from_counts(dealt, offsets)
     found = tokens.tokenize(numbered, keep=("path", "file", "line_no", "chunk"))
     words = found.withColumnRenamed("token", "word") if case_sensitive else tokens.lowercase_tokens(found)
     return postings.sort_posting_lines(tokens.remove_stopwords(words, stopwords), held_by=("path", "chunk"))

@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from concordia.operators import numbering
 from concordia.plans import corpus, staged_index
 from concordia.plans import document_jobs as dj
 from concordia.plans import lookup_jobs as lj
@@ -54,6 +55,15 @@ def test_numbering_shuffles_the_text_once(spark, folder):
             assert order.strip().startswith("_range"), order
 
 
+def test_large_tables_are_dealt_to_more_tasks(spark, folder, monkeypatch):
+    monkeypatch.setattr(numbering, "LINES_PER_TASK", 20)
+    counts = corpus.chunk_counts(spark, folder)
+    staged = staged_index.postings_stage(corpus.delivered(spark, folder), corpus.stopwords(spark, folder), counts)
+    for found in [tl.merge_postings(spark, folder), staged]:
+        tasks = re.findall(r"hashpartitioning\(path#\d+, \w+#\d+L, (\d+)\), REPARTITION_BY_NUM", _plan(found))
+        assert tasks and all(int(n) > 4 for n in tasks)
+
+
 def test_postings_stage_shuffles_the_text_once(spark, folder):
     counts = corpus.chunk_counts(spark, folder)
     plan = _plan(staged_index.postings_stage(corpus.delivered(spark, folder), corpus.stopwords(spark, folder), counts))
