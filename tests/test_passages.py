@@ -49,3 +49,13 @@ def test_documents_match_comparison_of_all_runs(spark, data_root, folder):
     docs = [tuple(r) for r in spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text").collect()]
     found = {tuple(r) for r in document_jobs.shared_passages(spark, tables).collect()}
     assert found and found == brute_force(docs, 20)
+
+
+def test_only_runs_that_another_document_may_hold_are_compared(spark):
+    shared = [f"s{n}" for n in range(30)]
+    own = lambda doc: [f"d{doc}w{n}" for n in range(500)]
+    docs = [(doc, " ".join(own(doc) + (shared if doc < 2 else []))) for doc in range(4)]
+    found = {r.doc_id: r.starts for r in passages.repeated_runs(spark.createDataFrame(docs, "doc_id long, text string"), 20).collect()}
+    assert found.keys() == {0, 1}
+    for starts in found.values():
+        assert set(range(501, 512)) <= set(starts) and len(starts) < 40
