@@ -7,42 +7,30 @@ corpus. Numbers are stored as differences, which are small and compress well.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from concordia.operators.prefix import exclusive_running_sum
-
 BLOCK_LINES = 128
-ORDER = ["word", "file", "line_no"]
+# Lines of a file whose postings of one word travel in one row.
+PIECE_LINES = 1 << 12
 
 
-def place_in_order(occurrences: DataFrame) -> DataFrame:
-    """``word, file, line_no`` sorted over all tasks, with ``part`` and ``place``, each row's task and row there.
+def place_in_order(occurrences: DataFrame, held_by: tuple[str, ...] = ()) -> DataFrame:
+    """``word, file, piece, lines``: the line numbers of each word in every ``PIECE_LINES`` lines, ascending.
 
-    The sort deals a common word to as many tasks as it needs. Save the result
-    before numbering it: another run may deal rows out differently.
+    ``held_by`` names the columns by which the lines were dealt to tasks; line numbers
+    are gathered there first. Rows are then dealt out once, by ranges of words.
     """
+    rows = occurrences.withColumn("piece", F.floor(F.col("line_no") / PIECE_LINES))
+    if held_by:
+        gathered = rows.groupBy(*held_by, "word", "file", "piece").agg(F.collect_list("line_no").alias("lines"))
+    else:
+        gathered = rows.withColumn("lines", F.array("line_no"))
     return (
-        occurrences.select(*ORDER)
-        .orderBy(*ORDER)
-        .withColumns(
-            {
-                "part": F.spark_partition_id().cast("long"),
-                "place": F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)),
-            }
-        )
-    )
-
-
-def number_postings(placed: DataFrame) -> DataFrame:
-    """Adds ``position``, a row's place from 0 among all those of its word, to rows in order.
-
-    A word's rows in one task follow each other; those in earlier tasks come first.
-    """
-    runs = placed.groupBy("word", "part").agg(F.count(F.lit(1)).alias("rows"), F.min("place").alias("first"))
-    before = exclusive_running_sum(runs, "word", "part", "rows", "before")
-    return placed.join(before, ["word", "part"]).withColumn(
-        "position", F.col("before") + F.col("place") - F.col("first")
+        gathered.select("word", "file", "piece", "lines")
+        .repartitionByRange("word")
+        .groupBy("word", "file", "piece")
+        .agg(F.sort_array(F.flatten(F.collect_list("lines"))).alias("lines"))
     )
 
 
@@ -54,14 +42,24 @@ def _gaps(lines: Column) -> Column:
 def posting_blocks(placed: DataFrame, size: int = BLOCK_LINES) -> DataFrame:
     """``word, block, n, first_file, first_line, postings``: every ``size`` line numbers of a word in one row.
 
-    ``postings`` holds ``(file, gaps)`` in the order of the files' UTF-8 bytes.
+    ``postings`` holds ``(file, gaps)`` in the order of the files' UTF-8 bytes. Rows
+    that :func:`place_in_order` has just dealt out are not shuffled again.
     """
-    numbered = number_postings(placed).select(*ORDER, F.floor(F.col("position") / size).alias("block"))
+    upto = Window.partitionBy("word").orderBy("file", "piece").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.col("end")
+    start = end - F.size("lines")
+
+    def part(block: Column) -> Column:
+        first = F.greatest(block * size, start)
+        held = F.slice("lines", (first - start + 1).cast("int"), (F.least((block + 1) * size, end) - first).cast("int"))
+        return F.struct(block.alias("block"), held.alias("lines"))
+
+    touched = F.sequence(F.floor(start / size), F.floor((end - 1) / size))
     files = (
-        # dealt out by block once, which serves both aggregates
-        numbered.repartition("word", "block")
-        .groupBy("word", "block", "file")
-        .agg(F.sort_array(F.collect_list("line_no")).alias("lines"))
+        placed.withColumn("end", F.sum(F.size("lines")).over(upto))
+        .select("word", "file", F.explode(F.transform(touched, part)).alias("part"))
+        .groupBy("word", "part.block", "file")
+        .agg(F.sort_array(F.flatten(F.collect_list("part.lines"))).alias("lines"))
     )
     posting = F.struct("file", _gaps(F.col("lines")).alias("gaps"))
     return (

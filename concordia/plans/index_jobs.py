@@ -98,7 +98,7 @@ FROM files GROUP BY word, block
 
 def write_index_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The index saved in blocks of 128 line numbers, read back."""
-    base = new_work_path(spark, "index-blocks")
-    blocks.place_in_order(corpus.kept(spark, tables_dir)).write.parquet(f"{base}/ordered")
-    block_sink.write_index_blocks(blocks.posting_blocks(spark.read.parquet(f"{base}/ordered")), f"{base}/blocks")
-    return block_sink.read_index_blocks(spark, f"{base}/blocks")
+    out = new_work_path(spark, "index-blocks")
+    placed = blocks.place_in_order(corpus.kept(spark, tables_dir), corpus.HELD_BY)
+    block_sink.write_index_blocks(blocks.posting_blocks(placed), out)
+    return block_sink.read_index_blocks(spark, out)

@@ -49,3 +49,25 @@ def test_one_word_is_read_without_the_rest(spark, saved):
     assert rows_scanned(read_index_blocks(spark, saved, word)) < total / 4
     # not in the index, though between words that are
     assert rows_scanned(read_index_blocks(spark, saved, word + "\u0001")) == 0
+
+
+def test_lines_of_files_with_one_name_are_cut_in_order(spark):
+    """Files that share a name interleave their lines, and long files reach a block in several pieces."""
+    found = [("w", path, "f", line) for path, lines in {"a/f": range(1, 9000, 7), "b/f": range(4, 9000, 5)}.items() for line in lines]
+    rows = spark.createDataFrame([*found, ("w", "e", "e", 3), ("w", "e", "e", 3)], "word string, path string, file string, line_no long")
+    ordered = [("e", 3), ("e", 3), *sorted(row[2:] for row in found)]
+    made = blocks.posting_blocks(blocks.place_in_order(rows, ("path",)), size=50).orderBy("block").collect()
+    assert [row.n for row in made[:-1]] == [50] * (len(made) - 1)
+    assert [(row.first_file, row.first_line) for row in made] == ordered[::50]
+    rebuilt = blocks.postings_from_blocks(spark.createDataFrame(made)).collect()
+    assert {row.file: row.lines for row in rebuilt} == {
+        name: sorted((line for file, line in ordered if file == name), reverse=True) for name in ("e", "f")
+    }
+
+
+def test_saving_blocks_shuffles_postings_once(spark):
+    rows = spark.createDataFrame([("w", "f", "f", 1)], "word string, path string, file string, line_no long")
+    made = blocks.posting_blocks(blocks.place_in_order(rows.repartition("path"), ("path",))).orderBy("word", "block")
+    plan = made._jdf.queryExecution().executedPlan().toString()
+    # one by path, where the lines are, and one by word
+    assert plan.count("Exchange ") == 2
