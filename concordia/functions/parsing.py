@@ -7,8 +7,9 @@ integers from 1 to 9223372036854775807 without leading zeros, separated by
 single commas, with nothing else (no spaces, CR or trailing comma).
 
 Values are cut by the positions of the first ':' and the last tab, and the
-list is checked item by item, so a list of any length parses in linear time
-without a backtracking regular expression over the whole line.
+list is searched once for anything that may not stand in it, so a list of any
+length parses in linear time without a backtracking regular expression. Only
+lists with a very long number are checked item by item.
 """
 
 from __future__ import annotations
@@ -17,16 +18,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LONG_MAX_TEXT = "9223372036854775807"
-# One list item: a positive decimal integer without leading zeros. \z, not $,
-# so that a trailing CR does not pass.
-LIST_ITEM_PATTERN = r"^[1-9][0-9]*\z"
+# What no list of positive decimal integers without leading zeros holds: another
+# character, or an item that is empty or starts with 0. \z, not $, so that a
+# trailing CR does not pass.
+NO_LIST_PATTERN = r"[^0-9,]|(?:^|,)(?:[0,]|\z)"
+LONG_ITEM_PATTERN = r"[0-9]{19}"
 CHUNK_PATTERN = r"^-?[0-9]+\z"
 COUNT_PATTERN = r"^[0-9]+\z"
 
 
 def _fits_in_long(item: Column) -> Column:
+    """Whether a decimal integer without leading zeros is at most the largest long."""
     n = F.length(item)
-    return item.rlike(LIST_ITEM_PATTERN) & ((n < 19) | ((n == 19) & (item <= F.lit(LONG_MAX_TEXT))))
+    return (n < 19) | ((n == 19) & (item <= F.lit(LONG_MAX_TEXT)))
 
 
 def _last_position(value: Column, char: str) -> Column:
@@ -44,8 +48,9 @@ def postings_value_parts(value: Column) -> dict[str, Column]:
     lines_text = value.substr(tab + 1, F.length(value) - tab)
     items = F.split(lines_text, ",")
     shape = (colon > 1) & (tab > colon + 1)
-    well_formed = F.coalesce(shape & F.forall(items, _fits_in_long), F.lit(False))
-    lines = F.when(well_formed, F.transform(items, lambda x: x.try_cast("bigint")))
+    fits = ~lines_text.rlike(LONG_ITEM_PATTERN) | F.forall(items, _fits_in_long)
+    well_formed = F.coalesce(shape & ~lines_text.rlike(NO_LIST_PATTERN) & fits, F.lit(False))
+    lines = F.when(well_formed, items.try_cast("array<bigint>"))
     return {
         "word": word,
         "file": file,

@@ -127,17 +127,37 @@ def read_saved_postings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def postings_stage(
+# The columns by which lines are dealt to tasks in stage 2.
+HELD_BY = ("path", "chunk")
+
+
+def indexed_words(
     lines: DataFrame, stopwords: DataFrame, chunk_counts: DataFrame, case_sensitive: bool = False
 ) -> DataFrame:
-    """Stage 2 result: ``word, file, lines`` numbered from the saved chunk counts."""
+    """The words to index, ``word, path, file, line_no, chunk``, numbered from the saved chunk counts."""
     offsets = numbering.chunk_line_offsets(chunk_counts)
     total = chunk_counts.agg(F.coalesce(F.sum("n_lines"), F.lit(0))).first()[0]
-    dealt = lines.repartition(numbering.task_count(lines.sparkSession, total), "path", "chunk")
+    dealt = lines.repartition(numbering.task_count(lines.sparkSession, total), *HELD_BY)
     numbered = numbering.number_from_counts(dealt, offsets)
     found = tokens.tokenize(numbered, keep=("path", "file", "line_no", "chunk"))
     words = found.withColumnRenamed("token", "word") if case_sensitive else tokens.lowercase_tokens(found)
-    return postings.sort_posting_lines(tokens.remove_stopwords(words, stopwords), held_by=("path", "chunk"))
+    return tokens.remove_stopwords(words, stopwords)
+
+
+def postings_stage(
+    lines: DataFrame, stopwords: DataFrame, chunk_counts: DataFrame, case_sensitive: bool = False
+) -> DataFrame:
+    """Stage 2 result: ``word, file, lines``."""
+    words = indexed_words(lines, stopwords, chunk_counts, case_sensitive)
+    return postings.sort_posting_lines(words, held_by=HELD_BY)
+
+
+def write_postings_stage(
+    lines: DataFrame, stopwords: DataFrame, chunk_counts: DataFrame, out: str, case_sensitive: bool = False
+) -> None:
+    """Saves the result of stage 2 as text."""
+    words = indexed_words(lines, stopwords, chunk_counts, case_sensitive)
+    text_sink.write_posting_pieces(postings.posting_pieces(words, held_by=HELD_BY), out)
 
 
 # --- the whole job -----------------------------------------------------------------
@@ -201,7 +221,7 @@ def build_staged_index(
 
     def write_postings(out: str) -> None:
         counts = read_chunk_counts(spark, counts_dir)
-        text_sink.write_postings(postings_stage(lines, stopwords, counts, case_sensitive), out)
+        write_postings_stage(lines, stopwords, counts, out, case_sensitive)
 
     postings_dir = run_stage(spark, run.stage_dir("postings"), write_postings, resume)
     index_dir = run_stage(
@@ -232,6 +252,6 @@ def saved_postings(
     stage = StagedRun(temp, "").stage_dir("postings")
     require_new(spark, stage)
     counts = saved_chunk_counts(spark, lines, temp)
-    write = lambda out: text_sink.write_postings(postings_stage(lines, stopwords, counts), out)
+    write = lambda out: write_postings_stage(lines, stopwords, counts, out)
     folder = run_stage(spark, stage, write, resume=False)
     return read_saved_postings(spark, folder).drop("lines_text")

@@ -275,7 +275,8 @@ WRITE_POSTINGS_SQL = _sql("SELECT word || ':' || file || chr(9) || lines_csv AS
 def write_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saves the postings as sorted 'word:file<TAB>lines' text and returns the lines read back."""
     out = new_work_path(spark, "postings-text")
-    text_sink.write_postings(sort_posting_lines(spark, tables_dir), out)
+    pieces = postings.posting_pieces(corpus.kept(spark, tables_dir), held_by=corpus.HELD_BY)
+    text_sink.write_posting_pieces(pieces, out)
     return text_sink.read_text_values(spark, out)
 
 

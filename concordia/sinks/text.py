@@ -39,6 +39,24 @@ def write_postings(postings: DataFrame, path: str, label: str = "file", single_f
     write_sorted_text(rows, key, postings_line(F.col("word"), F.col(label), F.col("lines_text")), path, single_file)
 
 
+def write_posting_pieces(pieces: DataFrame, path: str, label: str = "file") -> None:
+    """Like :func:`write_postings`, for postings whose line numbers still lie in several rows ``word, label, lines``.
+
+    The shuffle that orders the text also brings the pieces of a posting together.
+    """
+    # no word holds a ':', so rows ordered by this and the label are ordered by 'word:label'
+    head = F.concat(F.col("word"), F.lit(":")).alias("head")
+    merged = (
+        pieces.select(head, label, "lines")
+        .repartitionByRange("head", label)
+        .groupBy("head", label)
+        .agg(F.sort_array(F.flatten(F.collect_list("lines")), asc=False).alias("lines"))
+        .orderBy("head", label)
+    )
+    value = F.concat(F.col("head"), F.col(label), F.lit("\t"), render_lines(F.col("lines")))
+    merged.select(value.alias("value")).write.mode("errorifexists").text(path)
+
+
 def write_index(index: DataFrame, path: str, single_file: bool = False) -> None:
     """Saves ``word, entries`` rows as ``word<TAB>entries`` text ordered by word bytes."""
     write_sorted_text(index, F.col("word"), index_line(F.col("word"), F.col("entries")), path, single_file)

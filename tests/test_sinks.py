@@ -87,3 +87,10 @@ def test_postings_folder_reads_back_with_line_numbers(spark, tmp_path, sample_po
     assert len(numbers) == sample_postings.count()
     back = {(r.word, r.file): list(r.lines) for r in read_postings(saved).collect()}
     assert back == {(r.word, r.file): list(r.lines) for r in sample_postings.collect()}
+
+
+def test_pieces_of_postings_are_saved_merged_and_in_order(spark, tmp_path):
+    pieces = [("a", "f", [1]), ("a1", "f", [4]), ("a", "f", [9, 2]), ("a", "e:x", [2, 2]), ("b", "f", [10])]
+    text_sink.write_posting_pieces(spark.createDataFrame(pieces, "word string, file string, lines array<long>"), f"{tmp_path}/out")
+    written = "".join(part.read_text() for part in sorted((tmp_path / "out").glob("part-*")))
+    assert written.splitlines() == ["a1:f\t4", "a:e:x\t2,2", "a:f\t9,2,1", "b:f\t10"]
