@@ -59,11 +59,13 @@ def minimized_index(parsed: DataFrame) -> DataFrame:
     """One row per word from parsed saved lines: ``word, entries``.
 
     Each well-formed line gives one entry ``(file,list)`` with its list as
-    written; entries are ordered by the bytes of file, then of the list.
+    written; entries are ordered by the bytes of file, then of the list. Words are
+    dealt out by ranges, so that saving the rows in order needs no other shuffle.
     """
     pairs = F.sort_array(F.collect_list(F.struct("file", "lines_text")))
     entries = F.transform(pairs, lambda p: render_entry(p["file"], p["lines_text"]))
-    return parsed.groupBy("word").agg(F.array_join(entries, ",").alias("entries"))
+    dealt = parsed.select("word", "file", "lines_text").repartitionByRange("word")
+    return dealt.groupBy("word").agg(F.array_join(entries, ",").alias("entries"))
 
 
 def minimize_saved_postings(saved: DataFrame, output: str, quarantine: str) -> None:

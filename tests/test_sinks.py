@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from concordia.operators import postings
+from concordia.plans.postings_jobs import minimized_index
 from concordia.sinks import table as table_sink
 from concordia.sinks import text as text_sink
 from concordia.sources.postings_text import read_postings
@@ -94,3 +95,10 @@ def test_pieces_of_postings_are_saved_merged_and_in_order(spark, tmp_path):
     text_sink.write_posting_pieces(spark.createDataFrame(pieces, "word string, file string, lines array<long>"), f"{tmp_path}/out")
     written = "".join(part.read_text() for part in sorted((tmp_path / "out").glob("part-*")))
     assert written.splitlines() == ["a1:f\t4", "a:e:x\t2,2", "a:f\t9,2,1", "b:f\t10"]
+
+
+def test_merged_postings_are_saved_in_order_with_one_shuffle(spark):
+    parsed = spark.createDataFrame([("b", "f", "1"), ("a", "f", "2"), ("b", "e", "3")], "word string, file string, lines_text string")
+    ordered = minimized_index(parsed).orderBy("word")
+    assert ordered._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert [tuple(row) for row in ordered.collect()] == [("a", "(f,2)"), ("b", "(e,3),(f,1)")]
