@@ -37,8 +37,11 @@ def count_batch(log: EpochLog, stopwords: DataFrame, batch: DataFrame, epoch: in
         return
     lines = line_store.batch_lines(batch).persist()
     try:
-        new, earlier, _ = line_store.split_new(log, lines)
-        new = new.persist()
+        stored = line_store.stored_lines(log, line_store.touched_buckets(lines), lines.select("path").distinct())
+        # read once for all uses below, which need no text but that of lines with a leading U+FEFF
+        marked = F.when(F.col("line").startswith(BYTE_ORDER_MARK), F.col("line"))
+        earlier = stored.select("path", "offset", "read_at", marked.alias("line")).persist()
+        new = lines.join(earlier.select("path", "offset"), ["path", "offset"], "left_anti").persist()
         firsts_before = earlier.groupBy("path").agg(F.min("offset").alias("first_before"))
         firsts_after = (
             earlier.select("path", "offset")
@@ -73,6 +76,7 @@ def count_batch(log: EpochLog, stopwords: DataFrame, batch: DataFrame, epoch: in
         log.write(attempt, "deltas", deltas, epoch)
         log.commit(epoch, attempt)
         new.unpersist()
+        earlier.unpersist()
     finally:
         lines.unpersist()
 

@@ -1,5 +1,7 @@
 """Streaming jobs over a stream built by the test: late and repeated chunks, and a restart."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from concordia.operators import postings, tokens
 from concordia.operators.numbering import number_lines
 from concordia.sources.stopwords import stopwords_from_entries
 from concordia.sources.text_lines import visible_lines
+from concordia.streaming import line_store
 from concordia.streaming.epoch_log import EpochLog, OtherCheckpointError
 from concordia.streaming.line_index import compact_line_index, current_line_index, start_line_index
 from concordia.streaming.revisions import (
@@ -14,7 +17,7 @@ from concordia.streaming.revisions import (
     current_revision_index,
     start_revision_index,
 )
-from concordia.streaming.word_counts import compact_word_counts, current_word_counts, start_word_counts
+from concordia.streaming.word_counts import compact_word_counts, count_batch, current_word_counts, start_word_counts
 
 SCHEMA = "path string, chunk bigint, offset bigint, line string, read_at timestamp"
 
@@ -127,3 +130,23 @@ def test_a_batch_saves_one_file_for_each_bucket(spark, tmp_path):
     log.write(attempt, "lines", spark.range(0, 400, 1, 8).selectExpr("id", "id % 4 AS bucket"), 0, "bucket")
     files = list((tmp_path / "state").glob("**/bucket=*/*.parquet"))
     assert len(files) == len({f.parent for f in files}) == 4
+
+
+def test_a_batch_reads_stored_lines_once(spark, tmp_path, monkeypatch):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        read.add(1)
+        return True
+
+    stored_lines = line_store.stored_lines
+    monkeypatch.setattr(line_store, "stored_lines", lambda *args: stored_lines(*args).where(counted("path")))
+    log = EpochLog(spark, f"{tmp_path}/state")
+    stop = spark.createDataFrame([("the",)], "word string")
+    for epoch in range(2):
+        row = ("f", 0, epoch, "the word", datetime(2024, 1, 1))
+        batch = spark.createDataFrame([row], "path string, chunk long, offset long, line string, read_at timestamp")
+        count_batch(log, stop, batch, epoch)
+    assert read.value == 1
+    assert [(r.word, r.n) for r in current_word_counts(spark, f"{tmp_path}/state").collect()] == [("word", 2)]
